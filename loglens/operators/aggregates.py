@@ -52,9 +52,20 @@ def longest_message_by_level(measured: DataFrame) -> DataFrame:
     )
 
 
+def sort_small(report: DataFrame, *cols: str | Column) -> DataFrame:
+    """Sort a result whose size is bounded by its key domain, in one task.
+
+    Per-level reports hold at most one row per level and interval reports
+    at most one row per minute label, whatever the input size, so one
+    task sorts them faster than a range-partitioned sort, which would
+    first run a sampling job to pick partition bounds.
+    """
+    return report.coalesce(1).sortWithinPartitions(*cols)
+
+
 def order_by_level(report: DataFrame, label: str = "level") -> DataFrame:
     """Order a per-level report alphabetically: DEBUG, ERROR, INFO, WARN."""
-    return report.orderBy(F.col(label).asc())
+    return sort_small(report, F.col(label).asc())
 
 
 def rank_order(n: str = "n", label: str = "interval_label") -> list[Column]:
@@ -74,7 +85,7 @@ def rank_intervals(counts: DataFrame) -> DataFrame:
     ranked = distinct.withColumn(
         "position", F.row_number().over(Window.orderBy(*rank_order())).cast("bigint")
     )
-    return ranked.select("position", "interval_label", "n").orderBy("position")
+    return sort_small(ranked.select("position", "interval_label", "n"), "position")
 
 
 def rank_within(counts: DataFrame, keys: list[str]) -> DataFrame:
@@ -138,6 +149,4 @@ def approx_top_intervals(labelled: DataFrame, k: int = 10, max_items_tracked: in
     ranked = items.withColumn(
         "position", F.row_number().over(Window.orderBy(*rank_order())).cast("bigint")
     )
-    return ranked.where(F.col("position") <= k).select("position", "interval_label", "n").orderBy(
-        "position"
-    )
+    return sort_small(ranked.where(F.col("position") <= k).select("position", "interval_label", "n"), "position")

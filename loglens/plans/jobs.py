@@ -19,7 +19,7 @@ from loglens.operators import aggregates as A
 from loglens.operators import records as R
 from loglens.plans import reports as P
 from loglens.plans import requests as Q
-from loglens.plans.workspace import input_key, work_path
+from loglens.plans.workspace import input_key, materialize, work_path
 from loglens.sources.listing import read_log_lines as _read_log_lines
 from loglens.sources.listing import skipped_input_files as _skipped_input_files
 from loglens.sources.report_files import (
@@ -42,6 +42,25 @@ def _inputs(input_dir: str) -> list[str]:
     return [input_dir]
 
 
+def _written(report: DataFrame, path: str, input_dir: str) -> DataFrame:
+    """Write a per-level report and return the rows read back from the written file.
+
+    The scan runs once, for the write; the caller gets exactly what was
+    written without evaluating the report's plan a second time.
+    """
+    spark = report.sparkSession
+    write_report(report, path, inputs=_inputs(input_dir))
+    value = report.columns[1]
+    written = spark.read.schema(f"level string, {value} bigint").csv(path)
+    return A.order_by_level(written)
+
+
+def _written_ranking(ranked: DataFrame, path: str, input_dir: str) -> DataFrame:
+    """Write a ranked interval report and return its ranking read back from the written file."""
+    write_report(ranked.select("interval_label", "n"), path, inputs=_inputs(input_dir))
+    return A.rank_intervals(read_interval_counts(ranked.sparkSession, path))
+
+
 def log_lines_of(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rows of the input folder the reader accepts: ``file_id, byte_offset, line``."""
     log_files, log_lines = load_log_tables(spark, input_dir)
@@ -118,24 +137,17 @@ def record_lengths(spark: SparkSession, input_dir: str) -> DataFrame:
 def level_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count records per level, write the report, return it."""
     report = P.level_counts(log_lines_of(spark, input_dir))
-    write_report(report, _output(spark, "level_counts", input_dir) + "/MR3", inputs=_inputs(input_dir))
-    return report
+    return _written(report, _output(spark, "level_counts", input_dir) + "/MR3", input_dir)
 
 
 def level_counts_in_range(spark: SparkSession, input_dir: str) -> DataFrame:
     report = P.level_counts_in_range(log_lines_of(spark, input_dir))
-    write_report(
-        report, _output(spark, "level_counts_in_range", input_dir) + "/MR1", inputs=_inputs(input_dir)
-    )
-    return report
+    return _written(report, _output(spark, "level_counts_in_range", input_dir) + "/MR1", input_dir)
 
 
 def longest_message_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     report = P.longest_message_lines(log_lines_of(spark, input_dir))
-    write_report(
-        report, _output(spark, "longest_message_lines", input_dir) + "/MR4", inputs=_inputs(input_dir)
-    )
-    return report
+    return _written(report, _output(spark, "longest_message_lines", input_dir) + "/MR4", input_dir)
 
 
 def longest_matching_message_lines(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -165,22 +177,23 @@ def busiest_intervals(spark: SparkSession, input_dir: str) -> DataFrame:
     counts = P.interval_counts(log_lines_of(spark, input_dir), on_bad_time="error")
     write_report(counts, out + "/intermediate", inputs=_inputs(input_dir))
     ranked = A.rank_intervals(read_interval_counts(spark, out + "/intermediate"))
-    write_report(ranked.select("interval_label", "n"), out + "/MR2", inputs=_inputs(input_dir))
-    return ranked
+    return _written_ranking(ranked, out + "/MR2", input_dir)
 
 
 def busiest_intervals_skipping_bad_times(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The interval report leaving out records with an unreadable clock, and counting them."""
+    """The interval report leaving out records with an unreadable clock, and counting them.
+
+    One aggregate holds the per-label counts and, under a null label, the
+    selected records left out for a bad clock; the count of those is logged
+    and written beside the report.
+    """
     out = _output(spark, "busiest_intervals_skipping_bad_times", input_dir)
-    lines = log_lines_of(spark, input_dir)
-    left_out = P.bad_clock_count(lines).first()["left_out"]
-    log.info("busiest intervals: %d selected records left out for a bad clock", left_out)
-    spark.createDataFrame([("left_out", left_out)], "label string, value bigint").coalesce(1).write.mode(
-        "overwrite"
-    ).csv(out + "/left_out")
-    ranked = P.busiest_intervals(lines, on_bad_time="drop")
-    write_report(ranked.select("interval_label", "n"), out + "/MR2", inputs=_inputs(input_dir))
-    return ranked
+    counts = materialize(P.interval_counts_with_bad_clocks(log_lines_of(spark, input_dir)), "interval-counts")
+    left_out = counts.where(F.col("interval_label").isNull()).select(F.col("n").alias("left_out"))
+    left_out.coalesce(1).write.mode("overwrite").option("header", True).csv(out + "/left_out")
+    log.info("busiest intervals: %s selected records left out for a bad clock", left_out.collect())
+    ranked = A.rank_intervals(counts.where(F.col("interval_label").isNotNull()))
+    return _written_ranking(ranked, out + "/MR2", input_dir)
 
 
 def busiest_intervals_all_levels(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -319,7 +332,7 @@ def run_requested_reports(spark: SparkSession, input_dir: str) -> DataFrame:
         "header", True
     ).csv(out + "/request_status")
     rows = Q.run_requests(log_lines_of(spark, input_dir), Q.collect_requests(requests_table))
-    rows = rows.checkpoint(eager=True)
+    rows = materialize(rows, "request-rows")
     (
         rows.repartition("request_id", "report")
         .sortWithinPartitions("request_id", "report", "position")

@@ -31,7 +31,7 @@ from loglens.functions.patterns import (
 )
 from loglens.operators.aggregates import pack_lengths, rank_order, unpack_line_len
 from loglens.operators.records import parse_logs
-from loglens.plans.workspace import ensure_checkpoint_dir
+from loglens.plans.workspace import materialize
 
 # Requests answered per scan; more requests take more scans, never fewer columns.
 REQUESTS_PER_SCAN = 64
@@ -242,12 +242,11 @@ def run_requests(
     spark = lines.sparkSession
     if not requests:
         return spark.createDataFrame([], schema)
-    ensure_checkpoint_dir(spark)
     results = []
     for i in range(0, len(requests), REQUESTS_PER_SCAN):
         batch = requests[i : i + REQUESTS_PER_SCAN]
         summary, names = _request_summary(lines, batch, line_pattern)
-        summary = summary.checkpoint(eager=True)
+        summary = materialize(summary, "request-summary")
         results.append(_batch_rows(summary, batch, names))
     out = results[0]
     for r in results[1:]:

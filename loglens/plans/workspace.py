@@ -11,20 +11,27 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a fresh local folder only in local mode."""
+    """The folder for this library's checkpoints, tables and reports.
+
+    That is ``spark.checkpoint.dir`` as configured for the session, so
+    streaming checkpoints and tables keep their place across sessions. A
+    local-mode session without the setting gets a fresh folder instead.
+    """
     sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running log jobs")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="loglens-"))
@@ -41,3 +48,17 @@ def input_key(*paths: str) -> str:
     """A short stable key for a set of input paths, to keep per-input state apart."""
     digest = hashlib.sha1("\n".join(paths).encode("utf-8")).hexdigest()
     return digest[:12]
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once into a parquet table under the checkpoint folder and read it back.
+
+    Later steps read the written table instead of recomputing the plan,
+    and a lost executor costs a re-read, not a rescan. Unlike an eager
+    ``Dataset.checkpoint``, which evaluates the plan once to count it and
+    again to save it, this runs the plan a single time.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, "materialized", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -20,15 +20,20 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when its files give fewer splits than cores.
-
-    Parsing is CPU-bound, so a table stored as one large row group would
-    otherwise be parsed by a single task. A round-robin repartition is
-    added only in that case; a large input already has more splits than
-    cores and is left exactly as scanned, with no extra shuffle.
+    """Spread a small scan over all cores; leave a large one as scanned.
+
+    Parsing is CPU-bound, and a parquet file is read in parallel only
+    across its row groups, so a table stored as a few files with one row
+    group each would be parsed by a few tasks. When the scan is small
+    (fewer than two splits per core) and comes from fewer files than
+    cores, a round-robin repartition spreads it; that shuffle is bounded
+    by the small input. A large input already has more splits than cores
+    and gets no extra shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() >= 2 * cores:
+        return df
+    if len(df.inputFiles()) < cores:
         return df.repartition(cores)
     return df
 
