@@ -127,9 +127,26 @@ def filter_time_range(records: DataFrame, start: str = START_TIME, end: str = EN
     return records.where(F.col("time_text").between(F.lit(start), F.lit(end)))
 
 
-def filter_message(records: DataFrame, message_pattern: str = MESSAGE_PATTERN) -> DataFrame:
+# Message patterns that accept any text free of line terminators. Under the
+# default grammar a message is a "(.+)" match, which holds none, so these
+# accept every message and need not run.
+_MATCH_ALL_MESSAGES = ("(.*?)", ".*", "(.*)", ".*?")
+
+
+def message_matches(
+    message_pattern: str = MESSAGE_PATTERN, line_pattern: str = LINE_PATTERN, message: str = "message"
+) -> Column:
+    """True when the whole message matches ``message_pattern`` (Java rules)."""
+    if line_pattern == LINE_PATTERN and message_pattern in _MATCH_ALL_MESSAGES:
+        return F.col(message).isNotNull()
+    return F.col(message).rlike(full(message_pattern))
+
+
+def filter_message(
+    records: DataFrame, message_pattern: str = MESSAGE_PATTERN, line_pattern: str = LINE_PATTERN
+) -> DataFrame:
     """Keep records whose whole message matches ``message_pattern`` (Java rules)."""
-    return records.where(F.col("message").rlike(full(message_pattern)))
+    return records.where(message_matches(message_pattern, line_pattern))
 
 
 def filter_level(records: DataFrame, level: str) -> DataFrame:

@@ -27,10 +27,9 @@ from loglens.functions.patterns import (
     REPORT_NAMES,
     START_TIME,
     WIDTH_MINUTES,
-    full,
 )
 from loglens.operators.aggregates import pack_lengths, rank_order, unpack_line_len
-from loglens.operators.records import parse_logs
+from loglens.operators.records import message_matches, parse_logs
 from loglens.plans.workspace import materialize
 
 # Requests answered per scan; more requests take more scans, never fewer columns.
@@ -117,31 +116,39 @@ def collect_requests(requests: DataFrame) -> list[Request]:
 
 
 def _request_summary(lines: DataFrame, batch: list[Request], line_pattern: str) -> tuple[DataFrame, dict]:
+    """One aggregate keyed by ``(level, minute)`` answering every request of ``batch``.
+
+    A range request's count is ``count_if(in range AND message matches)``;
+    an interval request's is ``count_if(level AND valid clock AND message
+    matches)`` per distinct level and pattern. ``AND`` stops at the first
+    false term, so a pattern runs only on records that are already in its
+    range or of its level, and identical conditions are evaluated once.
+    """
     records = parse_logs(lines, line_pattern)
-    patterns = sorted({r.message_pattern for r in batch if r.wants("MR1") or r.wants("MR2")})
-    pattern_col = {p: f"_m{i}" for i, p in enumerate(patterns)}
-    flagged = records.select(
+    keyed = records.select(
         "level",
         "time_text",
+        "message",
         clock_minute(F.col("time_text")).alias("minute"),
         pack_lengths(utf16_length("message"), utf16_length("line")).alias("_packed"),
-        *[F.col("message").rlike(full(p)).alias(c) for p, c in pattern_col.items()],
     )
     aggs = [F.count(F.lit(1)).alias("total"), F.max("_packed").alias("best")]
-    names: dict = {"range": {}, "pattern": {}}
+    names: dict = {"range": {}, "interval": {}}
     for r in batch:
         if r.wants("MR1"):
             name = f"_r{r.request_id}"
-            hit = F.col("time_text").between(F.lit(r.start_time), F.lit(r.end_time)) & F.col(
-                pattern_col[r.message_pattern]
+            hit = F.col("time_text").between(F.lit(r.start_time), F.lit(r.end_time)) & message_matches(
+                r.message_pattern, line_pattern
             )
             aggs.append(F.count_if(hit).cast("bigint").alias(name))
             names["range"][r.request_id] = name
-    for p, c in pattern_col.items():
-        if any(r.wants("MR2") and r.message_pattern == p for r in batch):
-            aggs.append(F.count_if(F.col(c) & F.col("minute").isNotNull()).cast("bigint").alias(f"{c}_n"))
-            names["pattern"][p] = f"{c}_n"
-    return flagged.groupBy("level", "minute").agg(*aggs), names
+    pairs = sorted({(r.level, r.message_pattern) for r in batch if r.wants("MR2")})
+    for i, (level, pattern) in enumerate(pairs):
+        name = f"_i{i}"
+        hit = (F.col("level") == F.lit(level)) & F.col("minute").isNotNull() & message_matches(pattern, line_pattern)
+        aggs.append(F.count_if(hit).cast("bigint").alias(name))
+        names["interval"][(level, pattern)] = name
+    return keyed.groupBy("level", "minute").agg(*aggs), names
 
 
 def _stack(df: DataFrame, keys: list[str], entries: list[tuple[Column, ...]], fields: list[str]) -> DataFrame:
@@ -152,80 +159,62 @@ def _stack(df: DataFrame, keys: list[str], entries: list[tuple[Column, ...]], fi
 
 
 def _batch_rows(summary: DataFrame, batch: list[Request], names: dict) -> DataFrame:
-    parts: list[DataFrame] = []
-    per_level = None
-    if any(r.wants("MR1") for r in batch) or any(r.wants("MR3") or r.wants("MR4") for r in batch):
-        per_level = summary.groupBy("level").agg(
-            F.sum("total").cast("bigint").alias("total"),
-            F.max("best").alias("best"),
-            *[F.sum(c).cast("bigint").alias(c) for c in names["range"].values()],
-        )
-    mr1 = [r for r in batch if r.wants("MR1")]
-    if mr1:
-        stacked = _stack(
-            per_level,
-            ["level"],
-            [(F.lit(r.request_id), F.col(names["range"][r.request_id])) for r in mr1],
-            ["request_id", "value"],
-        ).where(F.col("value") > 0)
+    """Every request's report rows, ranked within each request and part by one window.
+
+    Per-level parts (``MR1``, ``MR3``, ``MR4``) come from the per-level roll-up
+    of the summary, interval parts (``MR2``) from its minute rows; both are
+    stacked into ``request_id, report, label, value`` rows and numbered by a
+    single window partitioned by request and part: level order for per-level
+    parts, count descending then label descending for interval parts.
+    """
+    per_level = summary.groupBy("level").agg(
+        F.sum("total").cast("bigint").alias("total"),
+        F.max("best").alias("best"),
+        *[F.sum(c).cast("bigint").alias(c) for c in names["range"].values()],
+    )
+    level_entries = []
+    for r in batch:
+        if r.wants("MR1"):
+            level_entries.append((F.lit(r.request_id), F.lit("MR1"), F.col(names["range"][r.request_id])))
+        if r.wants("MR3"):
+            level_entries.append((F.lit(r.request_id), F.lit("MR3"), F.col("total")))
+        if r.wants("MR4"):
+            level_entries.append((F.lit(r.request_id), F.lit("MR4"), unpack_line_len(F.col("best"))))
+    fields = ["request_id", "report", "value"]
+    parts = []
+    if level_entries:
+        stacked = _stack(per_level, ["level"], level_entries, fields)
         parts.append(
-            stacked.select(
-                "request_id",
-                F.lit("MR1").alias("report"),
-                F.col("level").alias("label"),
-                "value",
-                F.row_number().over(Window.partitionBy("request_id").orderBy("level")).cast("bigint").alias("position"),
+            stacked.where((F.col("report") != "MR1") | (F.col("value") > 0)).select(
+                "request_id", "report", F.col("level").alias("label"), "value"
             )
         )
     mr2 = [r for r in batch if r.wants("MR2")]
     if mr2:
-        minutes = summary.where(F.col("minute").isNotNull())
-        stacked = _stack(
-            minutes,
-            ["level", "minute"],
-            [
-                (
-                    F.lit(r.request_id),
-                    F.lit(r.level),
-                    F.lit(r.width_minutes),
-                    F.lit(r.offset_minutes),
-                    F.col(names["pattern"][r.message_pattern]),
-                )
-                for r in mr2
-            ],
-            ["request_id", "want_level", "width", "shift", "value"],
-        ).where((F.col("level") == F.col("want_level")) & (F.col("value") > 0))
-        labelled = stacked.select(
-            "request_id",
-            interval_label(F.pmod(F.col("minute") + F.col("shift"), F.lit(1440)), F.col("width")).alias("label"),
-            "value",
-        )
-        window = Window.partitionBy("request_id").orderBy(*rank_order("value", "label"))
-        parts.append(
-            labelled.select(
-                "request_id",
-                F.lit("MR2").alias("report"),
-                "label",
-                "value",
-                F.row_number().over(window).cast("bigint").alias("position"),
-            )
-        )
-    for part, value in (("MR3", F.col("total")), ("MR4", unpack_line_len(F.col("best")))):
-        ids = [r.request_id for r in batch if r.wants(part)]
-        if ids:
-            rows = per_level.select(
-                F.lit(part).alias("report"),
-                F.col("level").alias("label"),
-                value.cast("bigint").alias("value"),
-                F.row_number().over(Window.orderBy("level")).cast("bigint").alias("position"),
-            )
-            parts.append(
-                rows.select(F.explode(F.array(*[F.lit(i) for i in ids])).alias("request_id"), "*")
+        entries = [
+            (
+                F.lit(r.request_id),
+                F.lit("MR2"),
+                F.col(names["interval"][(r.level, r.message_pattern)]),
+                F.lit(r.width_minutes),
+                F.lit(r.offset_minutes),
             )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            for r in mr2
+        ]
+        minutes = summary.where(F.col("minute").isNotNull())
+        stacked = _stack(minutes, ["minute"], entries, fields + ["width", "shift"]).where(F.col("value") > 0)
+        label = interval_label(F.pmod(F.col("minute") + F.col("shift"), F.lit(1440)), F.col("width"))
+        parts.append(stacked.select("request_id", "report", label.alias("label"), "value"))
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    interval = F.col("report") == "MR2"
+    window = Window.partitionBy("request_id", "report").orderBy(
+        F.when(interval, -F.col("value")).otherwise(F.lit(0)).asc(),
+        F.when(interval, F.col("label")).desc_nulls_last(),
+        F.when(~interval, F.col("label")).asc_nulls_last(),
+    )
+    return rows.withColumn("position", F.row_number().over(window).cast("bigint"))
 
 
 def run_requests(
