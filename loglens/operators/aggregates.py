@@ -94,6 +94,20 @@ def rank_within(counts: DataFrame, keys: list[str]) -> DataFrame:
     return counts.withColumn("position", F.row_number().over(window).cast("bigint"))
 
 
+def level_counts_per_logger(records: DataFrame) -> DataFrame:
+    """``logger, level, n``: records per logger and level, to find the components behind errors."""
+    return records.groupBy("logger", "level").agg(F.count(F.lit(1)).alias("n"))
+
+
+def count_by_reason(rejected: DataFrame) -> DataFrame:
+    """``reason, n``: rejected lines per rejection reason (see ``rejection_reason``)."""
+    from loglens.operators.records import rejection_reason
+
+    return rejected.groupBy(rejection_reason(F.col("line")).alias("reason")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+
+
 def level_counts_per_file(records: DataFrame, log_files: DataFrame) -> DataFrame:
     """``file_id, path, level, n``: records per input file and level.
 

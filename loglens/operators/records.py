@@ -73,6 +73,25 @@ def rejected_lines(lines: DataFrame, line_pattern: str = LINE_PATTERN) -> DataFr
     return lines.where(~F.coalesce(is_well_formed(F.col("line"), line_pattern), F.lit(False)))
 
 
+def rejection_reason(line: Column) -> Column:
+    """Why the default grammar rejects a line: the first of these that applies.
+
+    ``blank`` (empty or only white space), ``stack_trace`` (``at ...``,
+    ``Caused by: ...`` or ``... N more``), ``line_terminator`` (a line
+    break, U+0085, U+2028 or U+2029 inside), ``no_level`` (no upper-case
+    DEBUG, INFO, WARN or ERROR between blanks), ``no_separator`` (no
+    blank-dash-blank before a message), else ``other``.
+    """
+    return (
+        F.when(line.isNull() | line.rlike(r"\A\s*\z"), F.lit("blank"))
+        .when(line.rlike(r"\A\s*(at |Caused by: |\.\.\. [0-9]+ more)"), F.lit("stack_trace"))
+        .when(line.rlike("[\n\r\u0085\u2028\u2029]"), F.lit("line_terminator"))
+        .when(~line.rlike(r"\s(WARN|ERROR|DEBUG|INFO)\s"), F.lit("no_level"))
+        .when(~line.rlike(r"\s-\s"), F.lit("no_separator"))
+        .otherwise(F.lit("other"))
+    )
+
+
 def _groups_by_extraction(line: Column, pattern: str) -> Column:
     anchored = full(pattern)
     return F.array(F.lit(""), *[F.regexp_extract(line, anchored, i) for i in range(1, 6)])

@@ -231,6 +231,18 @@ def level_counts_per_host(spark: SparkSession, input_dir: str) -> DataFrame:
     return A.level_counts_per_host(records, log_files).orderBy("host", "level")
 
 
+def level_counts_per_logger(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Records per logger and level, busiest logger first within each level."""
+    counts = A.level_counts_per_logger(records_of(spark, input_dir))
+    return counts.orderBy("level", F.col("n").desc(), "logger")
+
+
+def rejected_line_reasons(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Lines the grammar rejects, counted per reason, so dropped data is explained."""
+    rejected = R.rejected_lines(log_lines_of(spark, input_dir))
+    return A.sort_small(A.count_by_reason(rejected), "reason")
+
+
 def run_all_reports(spark: SparkSession, input_dir: str) -> DataFrame:
     """All four reports from one reading of the input, each in its own folder."""
     reports = P.run_reports(
@@ -269,9 +281,10 @@ def rank_saved_interval_reports(spark: SparkSession, input_dir: str) -> DataFram
     rows = parse_interval_rows(saved).select("report_id", "interval_label", "n").distinct()
     ranked = A.rank_within(rows, ["report_id"]).select("report_id", "position", "interval_label", "n")
     path = _output(spark, "rank_saved_interval_reports", input_dir)
+    # The ranking window already hash-partitions by report_id, so each
+    # report's rows sit in one task and are written there in rank order.
     (
-        ranked.repartition("report_id")
-        .sortWithinPartitions("report_id", "position")
+        ranked.sortWithinPartitions("report_id", "position")
         .select("report_id", "interval_label", "n")
         .write.mode("overwrite")
         .partitionBy("report_id")

@@ -133,3 +133,23 @@ def test_tumbling_windows(spark):
     )
     labels = [r.interval_label for r in R.with_tumbling_window(df, 300).collect()]
     assert labels == ["00:00:00-00:05:00", "00:05:00-00:10:00", "23:55:00-00:00:00"]
+
+
+def test_rejection_reasons(spark):
+    # made-up rejected lines, one per reason
+    lines = [
+        "   ",
+        "\tat app.A.run(A.java:1)",
+        "Caused by: java.io.IOException: disk",
+        "\t... 12 more",
+        "12:00:00.000 [main] INFO  app.A - x\u2028",
+        "12:00:00.000 [main] TRACE app.A - x",
+        "12:00:00.000 [main] INFO  app.A-x",
+        "12:00:00.000 [main] INFO  - no logger",
+    ]
+    df = edge_lines_df(spark, lines)
+    assert R.rejected_lines(df).count() == len(lines)
+    got = [r.reason for r in R.rejected_lines(df).select(R.rejection_reason(F.col("line")).alias("reason")).collect()]
+    assert got == [
+        "blank", "stack_trace", "stack_trace", "stack_trace", "line_terminator", "no_level", "no_separator", "other",
+    ]
