@@ -191,7 +191,7 @@ def busiest_intervals_skipping_bad_times(spark: SparkSession, input_dir: str) ->
     counts = materialize(P.interval_counts_with_bad_clocks(log_lines_of(spark, input_dir)), "interval-counts")
     left_out = counts.where(F.col("interval_label").isNull()).select(F.col("n").alias("left_out"))
     left_out.coalesce(1).write.mode("overwrite").option("header", True).csv(out + "/left_out")
-    log.info("busiest intervals: %s selected records left out for a bad clock", left_out.collect())
+    log.info("busiest intervals: count of records left out for a bad clock written to %s/left_out", out)
     ranked = A.rank_intervals(counts.where(F.col("interval_label").isNotNull()))
     return _written_ranking(ranked, out + "/MR2", input_dir)
 

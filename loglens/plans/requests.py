@@ -47,6 +47,19 @@ def is_java_regex(pattern: Column) -> Column:
     ).isNotNull()
 
 
+def request_status(report: Column, pattern: Column, reset: Column) -> Column:
+    """The status of a request: the first failed check, else ``ok``."""
+    return (
+        F.when(~F.coalesce(report.isin(*REPORT_NAMES), F.lit(False)), F.lit("unknown_report"))
+        .when(pattern.isNotNull() & ~is_java_regex(pattern), F.lit("bad_pattern"))
+        .when(
+            report.isin("MR2", "All") & reset.isNotNull() & offset_minutes_column(reset).isNull(),
+            F.lit("bad_offset"),
+        )
+        .otherwise(F.lit("ok"))
+    )
+
+
 def validate_report_requests(requests: DataFrame) -> DataFrame:
     """``request_id, report, status`` for every request.
 
@@ -56,37 +69,22 @@ def validate_report_requests(requests: DataFrame) -> DataFrame:
     (an interval report whose clock offset is not a whole-minute clock),
     else ``ok``. Widths, levels and time bounds are used as given.
     """
-    report = F.col("report")
-    pattern = F.col("message_pattern")
-    reset = F.col("reset_time")
-    status = (
-        F.when(~F.coalesce(report.isin(*REPORT_NAMES), F.lit(False)), F.lit("unknown_report"))
-        .when(pattern.isNotNull() & ~is_java_regex(pattern), F.lit("bad_pattern"))
-        .when(
-            report.isin("MR2", "All") & reset.isNotNull() & offset_minutes_column(reset).isNull(),
-            F.lit("bad_offset"),
-        )
-        .otherwise(F.lit("ok"))
-    )
+    status = request_status(F.col("report"), F.col("message_pattern"), F.col("reset_time"))
     return requests.select("request_id", "report", status.alias("status"))
 
 
 def request_parameters(requests: DataFrame) -> DataFrame:
     """Valid requests with every default filled in and the offset in minutes."""
-    status = validate_report_requests(requests).select("request_id", "status")
-    return (
-        requests.join(status, "request_id")
-        .where(F.col("status") == "ok")
-        .select(
-            "request_id",
-            "report",
-            F.coalesce("start_time", F.lit(START_TIME)).alias("start_time"),
-            F.coalesce("end_time", F.lit(END_TIME)).alias("end_time"),
-            F.coalesce("message_pattern", F.lit(MESSAGE_PATTERN)).alias("message_pattern"),
-            F.coalesce("level", F.lit(INTERVAL_LEVEL)).alias("level"),
-            F.coalesce("width_minutes", F.lit(WIDTH_MINUTES)).alias("width_minutes"),
-            offset_minutes_column(F.coalesce("reset_time", F.lit(OFFSET))).alias("offset_minutes"),
-        )
+    status = request_status(F.col("report"), F.col("message_pattern"), F.col("reset_time"))
+    return requests.where(status == "ok").select(
+        "request_id",
+        "report",
+        F.coalesce("start_time", F.lit(START_TIME)).alias("start_time"),
+        F.coalesce("end_time", F.lit(END_TIME)).alias("end_time"),
+        F.coalesce("message_pattern", F.lit(MESSAGE_PATTERN)).alias("message_pattern"),
+        F.coalesce("level", F.lit(INTERVAL_LEVEL)).alias("level"),
+        F.coalesce("width_minutes", F.lit(WIDTH_MINUTES)).alias("width_minutes"),
+        offset_minutes_column(F.coalesce("reset_time", F.lit(OFFSET))).alias("offset_minutes"),
     )
 
 
