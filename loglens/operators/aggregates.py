@@ -58,11 +58,13 @@ def sort_small(report: DataFrame, *cols: str | Column) -> DataFrame:
     """Sort a result whose size is bounded by its key domain, in one task.
 
     Per-level reports hold at most one row per level and interval reports
-    at most one row per minute label, whatever the input size, so one
-    task sorts them faster than a range-partitioned sort, which would
-    first run a sampling job to pick partition bounds.
+    at most one row per minute label, whatever the input size. The final
+    aggregate still runs in parallel; only its few output rows are moved
+    to one partition and sorted there, which avoids the sampling job of a
+    range-partitioned sort. (``coalesce(1)`` would instead pull the whole
+    final aggregate, with every task's partial rows, into a single task.)
     """
-    return report.coalesce(1).sortWithinPartitions(*cols)
+    return report.repartition(1).sortWithinPartitions(*cols)
 
 
 def order_by_level(report: DataFrame, label: str = "level") -> DataFrame:
