@@ -76,10 +76,12 @@ def records_of(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def read_log_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every line of each readable listed file, with its file and byte position."""
     return log_lines_of(spark, input_dir)
 
 
 def skipped_input_files(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Listed files the reader skips, with the reason and their line count, by file id."""
     log_files, log_lines = load_log_tables(spark, input_dir)
     return _skipped_input_files(log_files, log_lines).orderBy("file_id")
 
@@ -95,6 +97,7 @@ def parse_log_records(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def well_formed_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The raw lines the grammar fully matches, unchanged."""
     return R.filter_well_formed(log_lines_of(spark, input_dir))
 
 
@@ -106,28 +109,34 @@ def rejected_lines(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def bad_time_records(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Records whose time is not a valid clock: the ones that stop the interval report."""
     return R.bad_time_records(records_of(spark, input_dir)).select(
         "file_id", "byte_offset", "level", "time_text"
     )
 
 
 def records_in_time_range(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Records with a time between 02:28:27.282 and 03:39:59.629, compared as text."""
     return R.filter_time_range(records_of(spark, input_dir))
 
 
 def records_matching_message(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Records whose whole message matches ``Request .* failed.*``."""
     return R.filter_message(records_of(spark, input_dir), "Request .* failed.*")
 
 
 def records_of_level(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Records of level ERROR (exact, case-sensitive)."""
     return R.filter_level(records_of(spark, input_dir), INTERVAL_LEVEL)
 
 
 def interval_labels(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Records with a valid clock, labelled with their minute and a one-minute interval end."""
     return R.with_interval(records_of(spark, input_dir), on_bad_time="drop")
 
 
 def record_lengths(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Records with the UTF-16 lengths of their line and message."""
     return R.with_lengths(records_of(spark, input_dir))
 
 
@@ -141,11 +150,13 @@ def level_counts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def level_counts_in_range(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count matching records per level in the default time range, write the report, return it."""
     report = P.level_counts_in_range(log_lines_of(spark, input_dir))
     return _written(report, _output(spark, "level_counts_in_range", input_dir) + "/MR1", input_dir)
 
 
 def longest_message_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per level, the line length of the longest-message record; written and returned."""
     report = P.longest_message_lines(log_lines_of(spark, input_dir))
     return _written(report, _output(spark, "longest_message_lines", input_dir) + "/MR4", input_dir)
 
@@ -220,12 +231,14 @@ def approx_top_busiest_intervals(spark: SparkSession, input_dir: str) -> DataFra
 
 
 def level_counts_per_file(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Records per input file and level, with the file's path."""
     log_files, log_lines = load_log_tables(spark, input_dir)
     records = R.parse_logs(_read_log_lines(log_files, log_lines))
     return A.level_counts_per_file(records, log_files).orderBy("file_id", "level")
 
 
 def level_counts_per_host(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Records per producing host and level; files without a host form one group."""
     log_files, log_lines = load_log_tables(spark, input_dir)
     records = R.parse_logs(_read_log_lines(log_files, log_lines))
     return A.level_counts_per_host(records, log_files).orderBy("host", "level")
@@ -255,12 +268,14 @@ def run_all_reports(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def write_level_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Write the level counts as a report folder and return the data file's numbered lines."""
     path = _output(spark, "write_level_report", input_dir) + "/MR3"
     write_report(P.level_counts(log_lines_of(spark, input_dir)), path, inputs=_inputs(input_dir))
     return read_report_lines(spark, path)
 
 
 def write_busiest_intervals_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Write the interval ranking as a report folder and return the data file's numbered lines."""
     path = _output(spark, "write_busiest_intervals_report", input_dir) + "/MR2"
     ranked = P.busiest_intervals(log_lines_of(spark, input_dir), on_bad_time="drop")
     write_report(ranked.select("interval_label", "n"), path, inputs=_inputs(input_dir))
@@ -271,6 +286,7 @@ def write_busiest_intervals_report(spark: SparkSession, input_dir: str) -> DataF
 
 
 def parse_saved_interval_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rows of saved interval reports that read ``label,count``, typed."""
     saved = read_table(spark, input_dir, "saved_interval_reports")
     return parse_interval_rows(saved).select("report_id", "line_no", "interval_label", "n")
 
@@ -297,17 +313,14 @@ def rank_saved_interval_reports(spark: SparkSession, input_dir: str) -> DataFram
 
 
 def validate_report_requests(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The status of every report request, by request id."""
     return Q.validate_report_requests(read_table(spark, input_dir, "report_requests")).orderBy(
         "request_id"
     )
 
 
-def _requested_rows(spark: SparkSession, input_dir: str) -> DataFrame:
-    requests = Q.collect_requests(read_table(spark, input_dir, "report_requests"))
-    return Q.run_requests(log_lines_of(spark, input_dir), requests)
-
-
 def requested_range_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The range report for every valid request that asks for it, with the request's own range and pattern."""
     requests = [
         r
         for r in Q.collect_requests(read_table(spark, input_dir, "report_requests"))
@@ -321,6 +334,7 @@ def requested_range_counts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def requested_busiest_intervals(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The interval ranking for every valid request that asks for it, with its own level, pattern, width and offset."""
     requests = [
         r
         for r in Q.collect_requests(read_table(spark, input_dir, "report_requests"))

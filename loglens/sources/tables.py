@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(input_dir: str, name: str) -> str:
+    """Path of table ``name`` in an input folder."""
     return f"{input_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    """Read table ``name`` of an input folder."""
     return spark.read.parquet(table_path(input_dir, name))
 
 
