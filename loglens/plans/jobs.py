@@ -3,8 +3,8 @@
 ``input_dir`` is a folder of parquet tables (``log_files``,
 ``log_lines``, ``saved_interval_reports``, ``report_requests``). Jobs
 that write reports or tables put them under the session's checkpoint
-folder (see :mod:`loglens.plans.workspace`), in a subfolder per job and
-input, replacing that subfolder's earlier content only.
+folder (see :mod:`loglens.plans.workspace`), in a new folder per job,
+input and run; earlier runs' output is left in place.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from loglens.operators import aggregates as A
 from loglens.operators import records as R
 from loglens.plans import reports as P
 from loglens.plans import requests as Q
-from loglens.plans.workspace import input_key, materialize, work_path
+from loglens.plans.workspace import input_key, materialize, run_id, work_path
 from loglens.sources.listing import read_log_lines as _read_log_lines
 from loglens.sources.listing import skipped_input_files as _skipped_input_files
 from loglens.sources.report_files import (
@@ -35,7 +35,8 @@ log = logging.getLogger(__name__)
 
 
 def _output(spark: SparkSession, job: str, input_dir: str) -> str:
-    return work_path(spark, "reports", job, input_key(input_dir))
+    """A new folder for this run's output of ``job`` on ``input_dir``."""
+    return work_path(spark, "reports", job, input_key(input_dir), run_id())
 
 
 def _inputs(input_dir: str) -> list[str]:
@@ -91,8 +92,8 @@ def skipped_input_files(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def parse_log_records(spark: SparkSession, input_dir: str) -> DataFrame:
     """Parse the logs and write the records table; return the written table."""
-    path = work_path(spark, "tables", "records", input_key(input_dir))
-    records_of(spark, input_dir).write.mode("overwrite").parquet(path)
+    path = work_path(spark, "tables", "records", input_key(input_dir), run_id())
+    records_of(spark, input_dir).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -103,8 +104,8 @@ def well_formed_lines(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def rejected_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     """Write the lines the grammar rejects to a quarantine table; return it."""
-    path = work_path(spark, "tables", "quarantine", input_key(input_dir))
-    R.rejected_lines(log_lines_of(spark, input_dir)).write.mode("overwrite").parquet(path)
+    path = work_path(spark, "tables", "quarantine", input_key(input_dir), run_id())
+    R.rejected_lines(log_lines_of(spark, input_dir)).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -201,7 +202,7 @@ def busiest_intervals_skipping_bad_times(spark: SparkSession, input_dir: str) ->
     out = _output(spark, "busiest_intervals_skipping_bad_times", input_dir)
     counts = materialize(P.interval_counts_with_bad_clocks(log_lines_of(spark, input_dir)), "interval-counts")
     left_out = counts.where(F.col("interval_label").isNull()).select(F.col("n").alias("left_out"))
-    left_out.coalesce(1).write.mode("overwrite").option("header", True).csv(out + "/left_out")
+    left_out.coalesce(1).write.option("header", True).csv(out + "/left_out")
     log.info("busiest intervals: count of records left out for a bad clock written to %s/left_out", out)
     ranked = A.rank_intervals(counts.where(F.col("interval_label").isNotNull()))
     return _written_ranking(ranked, out + "/MR2", input_dir)
@@ -302,8 +303,7 @@ def rank_saved_interval_reports(spark: SparkSession, input_dir: str) -> DataFram
     (
         ranked.sortWithinPartitions("report_id", "position")
         .select("report_id", "interval_label", "n")
-        .write.mode("overwrite")
-        .partitionBy("report_id")
+        .write.partitionBy("report_id")
         .csv(path)
     )
     return ranked.orderBy("report_id", "position")
@@ -355,17 +355,16 @@ def run_requested_reports(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     requests_table = read_table(spark, input_dir, "report_requests")
     out = _output(spark, "run_requested_reports", input_dir)
-    Q.validate_report_requests(requests_table).coalesce(1).write.mode("overwrite").option(
-        "header", True
-    ).csv(out + "/request_status")
+    Q.validate_report_requests(requests_table).coalesce(1).write.option("header", True).csv(
+        out + "/request_status"
+    )
     rows = Q.run_requests(log_lines_of(spark, input_dir), Q.collect_requests(requests_table))
     rows = materialize(rows, "request-rows")
     (
         rows.repartition("request_id", "report")
         .sortWithinPartitions("request_id", "report", "position")
         .select("request_id", "report", "label", "value")
-        .write.mode("overwrite")
-        .partitionBy("request_id", "report")
+        .write.partitionBy("request_id", "report")
         .csv(out + "/reports")
     )
     return rows.orderBy("request_id", "report", "position")

@@ -1,5 +1,8 @@
 """Where jobs keep checkpoints, intermediate reports and output tables.
 
+Nothing here is ever written over: each run writes into folders of its own
+(named by :func:`run_id`), so no earlier output is removed.
+
 Everything a job writes for itself goes under the session's checkpoint
 folder (``spark.checkpoint.dir``), which on a cluster names a shared file
 system every executor can reach. Only a local-mode session without that
@@ -11,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +48,12 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([root, *[p.strip("/") for p in parts]])
 
 
+def run_id() -> str:
+    """A new name that sorts by creation time, for folders and versions written once."""
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return f"{stamp}{time.time_ns() % 1_000_000_000:09d}-{uuid.uuid4().hex[:8]}"
+
+
 def input_key(*paths: str) -> str:
     """A short stable key for a set of input paths, to keep per-input state apart."""
     digest = hashlib.sha1("\n".join(paths).encode("utf-8")).hexdigest()
@@ -59,6 +69,6 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     again to save it, this runs the plan a single time.
     """
     spark = df.sparkSession
-    path = work_path(spark, "materialized", f"{name}-{uuid.uuid4().hex}")
+    path = work_path(spark, "materialized", f"{name}-{run_id()}")
     df.write.parquet(path)
     return spark.read.parquet(path)

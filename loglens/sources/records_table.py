@@ -8,13 +8,14 @@ line arrives.
 
 Layout under the table folder::
 
-    data/batch=<n>/part-*.parquet    rows added by merge number n
-    commits/part-*.parquet           one row per finished merge (its n)
+    data/batch=<name>/part-*.parquet    rows added by one merge
+    commits/part-*.parquet              one row per finished merge (its name)
 
-A merge writes its new rows into ``data/batch=<n>`` and only then appends
-``n`` to ``commits``. Readers take only committed batches, so a merge that
-stops part-way leaves no visible rows, and the next merge reuses ``n`` and
-overwrites the leftovers. One writer at a time is assumed.
+A merge writes its new rows into a new ``data/batch=<name>`` folder and
+only then appends ``name`` to ``commits``. Readers take only committed
+batches, so a merge that stops part-way leaves no visible rows; the next
+merge writes under a new name, and nothing is ever written over. One
+writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -23,10 +24,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.plans.workspace import run_id
+
 KEY = ("file_id", "byte_offset")
 
 
-def _committed_batches(spark: SparkSession, table: str) -> list[int]:
+def _committed_batches(spark: SparkSession, table: str) -> list[str]:
     try:
         rows = spark.read.parquet(f"{table}/commits").select("batch").distinct().collect()
     except AnalysisException:
@@ -42,11 +45,11 @@ def read_records_table(spark: SparkSession, table: str, schema: str | None = Non
             raise ValueError(f"records table {table!r} has no committed rows and no schema was given")
         return spark.createDataFrame([], schema)
     data = spark.read.option("basePath", f"{table}/data").parquet(f"{table}/data")
-    return data.where(F.col("batch").isin(batches)).drop("batch")
+    return data.where(F.col("batch").cast("string").isin(batches)).drop("batch")
 
 
-def merge_records(records: DataFrame, table: str) -> int:
-    """Insert the records whose position the table lacks; return the merge number.
+def merge_records(records: DataFrame, table: str) -> str:
+    """Insert the records whose position the table lacks; return the merge's batch name.
 
     Rows equal in ``(file_id, byte_offset)`` are copies of one line, so
     within the incoming rows one per position is kept; against the table,
@@ -56,11 +59,11 @@ def merge_records(records: DataFrame, table: str) -> int:
     """
     spark = records.sparkSession
     batches = _committed_batches(spark, table)
-    number = (batches[-1] + 1) if batches else 0
+    name = run_id()
     incoming = records.dropDuplicates(list(KEY))
     if batches:
         existing = read_records_table(spark, table).select(*KEY)
         incoming = incoming.join(existing, list(KEY), "left_anti")
-    incoming.write.mode("overwrite").parquet(f"{table}/data/batch={number}")
-    spark.createDataFrame([(number,)], "batch int").write.mode("append").parquet(f"{table}/commits")
-    return number
+    incoming.write.parquet(f"{table}/data/batch={name}")
+    spark.createDataFrame([(name,)], "batch string").write.mode("append").parquet(f"{table}/commits")
+    return name

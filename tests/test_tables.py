@@ -45,10 +45,11 @@ def test_rerun_changes_nothing_and_unfinished_merge_is_invisible(spark, records,
     merge_records(records, table)
     assert _same(before, read_records_table(spark, table))
     # rows written for a merge that never committed stay invisible, and the
-    # next merge takes over that batch number
-    records.limit(5).write.mode("overwrite").parquet(f"{table}/data/batch=2")
+    # next merge writes under a name of its own
+    records.limit(5).write.parquet(f"{table}/data/batch=unfinished")
     assert _same(before, read_records_table(spark, table))
-    assert merge_records(records, table) == 2
+    name = merge_records(records, table)
+    assert name != "unfinished" and os.path.isdir(f"{table}/data/batch={name}")
     assert _same(before, read_records_table(spark, table))
 
 
