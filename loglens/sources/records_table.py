@@ -24,7 +24,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.plans.workspace import run_id
+from loglens.plans.workspace import materialize, run_id
 
 KEY = ("file_id", "byte_offset")
 
@@ -52,18 +52,31 @@ def merge_records(records: DataFrame, table: str) -> str:
     """Insert the records whose position the table lacks; return the merge's batch name.
 
     Rows equal in ``(file_id, byte_offset)`` are copies of one line, so
-    within the incoming rows one per position is kept; against the table,
-    a left anti join on the key removes positions already present. The
-    join is planned by Spark: hash-partitioned on the key at scale, with
-    adaptive skew splitting for files that hold many lines.
+    within the incoming rows one per position is kept. The deduplicated
+    rows are staged once; their ``file_id`` range then bounds the scan of
+    the table's keys (a filter pushed down to parquet row-group statistics),
+    and a left anti join on the key removes positions already present.
+    Each batch is written range-partitioned and sorted by ``file_id``, so
+    every file and row group covers a narrow range of files: a merge of
+    newly arrived files reads little of an old, large table.
     """
     spark = records.sparkSession
     batches = _committed_batches(spark, table)
     name = run_id()
-    incoming = records.dropDuplicates(list(KEY))
+    incoming = materialize(records.dropDuplicates(list(KEY)), "merge-incoming")
     if batches:
-        existing = read_records_table(spark, table).select(*KEY)
-        incoming = incoming.join(existing, list(KEY), "left_anti")
-    incoming.write.parquet(f"{table}/data/batch={name}")
+        lo, hi = incoming.agg(F.min("file_id"), F.max("file_id")).first()
+        if lo is not None:
+            existing = (
+                read_records_table(spark, table)
+                .where(F.col("file_id").between(lo, hi))
+                .select(*KEY)
+            )
+            incoming = incoming.join(existing, list(KEY), "left_anti")
+    (
+        incoming.repartitionByRange("file_id")
+        .sortWithinPartitions("file_id", "byte_offset")
+        .write.parquet(f"{table}/data/batch={name}")
+    )
     spark.createDataFrame([(name,)], "batch string").write.mode("append").parquet(f"{table}/commits")
     return name
