@@ -104,3 +104,15 @@ def test_report_laws_on_small_tables(spark, records):
         assert counts.agg(F.sum("n")).first()[0] == valid.count()
         by_width[width] = sorted(r.n for r in counts.collect())
     assert len({tuple(v) for v in by_width.values()}) == 1
+
+
+def test_scans_read_only_the_columns_they_use(spark, data_dir):
+    log_files, log_lines = load_log_tables(spark, os.path.join(data_dir, "sf0.001"))
+    plan = _plan(A.level_counts_per_host(R.parse_logs(read_log_lines(log_files, log_lines)), log_files))
+    scans = [s for s in plan.split("\n") if "FileScan parquet" in s or "Scan parquet" in s]
+    assert scans
+    for scan in scans:
+        schema = scan[scan.index("ReadSchema: ") :] if "ReadSchema: " in scan else scan
+        assert "size_bytes" not in schema and "modified_at" not in schema
+    lines_plan = _plan(P.level_counts(read_log_lines(log_files, log_lines)))
+    assert "BroadcastHashJoin" in lines_plan and "LeftSemi" in lines_plan
