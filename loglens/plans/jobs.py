@@ -19,7 +19,7 @@ from loglens.operators import aggregates as A
 from loglens.operators import records as R
 from loglens.plans import reports as P
 from loglens.plans import requests as Q
-from loglens.plans.workspace import input_key, materialize, run_id, work_path
+from loglens.plans.workspace import input_key, materialize, run_id, state_path, work_path
 from loglens.sources.listing import read_log_lines as _read_log_lines
 from loglens.sources.listing import skipped_input_files as _skipped_input_files
 from loglens.sources.report_files import (
@@ -379,6 +379,6 @@ def merge_records_table(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Running it again over the same input adds nothing.
     """
-    table = work_path(spark, "tables", "merged_records", input_key(input_dir))
+    table = state_path(spark, "tables", "merged_records", input_key(input_dir))
     merge_records(records_of(spark, input_dir), table)
     return read_records_table(spark, table)

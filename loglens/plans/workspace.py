@@ -20,6 +20,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Version of the layout of state kept across sessions (stream checkpoints,
+# the merged records table). A change of the stored state's shape takes a
+# new version, so a new session never resumes from state it cannot read.
+STATE_LAYOUT = "v1"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The folder for this library's checkpoints, tables and reports.
 
@@ -42,6 +48,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def state_path(spark: SparkSession, *parts: str) -> str:
+    """A path for state that later sessions resume from, under the current layout version."""
+    return work_path(spark, "state", STATE_LAYOUT, *parts)
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the checkpoint folder, e.g. ``work_path(spark, "reports", "MR1")``."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
