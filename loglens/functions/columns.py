@@ -35,6 +35,19 @@ def utf16_length(c: str | Column) -> Column:
     return (F.length(c) + F.regexp_count(c, F.lit(_SUPPLEMENTARY))).cast("bigint")
 
 
+def utf16_between(c: str | Column, start: str, end: str) -> Column:
+    """``start <= c <= end`` in UTF-16 code-unit order, as a JVM ``String.compareTo`` orders text.
+
+    Spark compares strings by their UTF-8 bytes, which orders characters
+    above U+FFFF after U+E000..U+FFFF; UTF-16 orders them before. Comparing
+    the UTF-16BE encodings as binary gives exactly the code-unit order.
+    """
+    def enc(x: Column) -> Column:
+        return F.encode(x, "UTF-16BE")
+
+    return enc(_col(c)).between(enc(F.lit(start)), enc(F.lit(end)))
+
+
 def is_valid_clock(c: str | Column) -> Column:
     """True when the text is ``HH:mm``, ``HH:mm:ss`` or ``HH:mm:ss.f`` (1-9 digits)."""
     return _col(c).rlike(full(CLOCK_PATTERN))

@@ -22,6 +22,7 @@ from loglens.functions.columns import (
     is_valid_clock,
     offset_minutes,
     second_text,
+    utf16_between,
     utf16_length,
 )
 from loglens.functions.patterns import (
@@ -140,10 +141,12 @@ def parse_logs_by_group(lines: DataFrame, line_pattern: str = LINE_PATTERN) -> D
 def filter_time_range(records: DataFrame, start: str = START_TIME, end: str = END_TIME) -> DataFrame:
     """Keep ``start <= time_text <= end``, compared as text; both bounds inclusive.
 
+    Text compares by UTF-16 code units (see ``utf16_between``).
+
     Nothing is parsed: a malformed time is ordinary text here, a start
     after its end keeps nothing, and the range never wraps past midnight.
     """
-    return records.where(F.col("time_text").between(F.lit(start), F.lit(end)))
+    return records.where(utf16_between("time_text", start, end))
 
 
 # Message patterns that accept any text free of line terminators. Under the

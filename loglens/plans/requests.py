@@ -17,7 +17,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.functions.columns import clock_minute, interval_label, offset_minutes_column, utf16_length
+from loglens.functions.columns import (
+    clock_minute,
+    interval_label,
+    offset_minutes_column,
+    utf16_between,
+    utf16_length,
+)
 from loglens.functions.patterns import (
     END_TIME,
     INTERVAL_LEVEL,
@@ -135,7 +141,7 @@ def _request_summary(lines: DataFrame, batch: list[Request], line_pattern: str)
     for r in batch:
         if r.wants("MR1"):
             name = f"_r{r.request_id}"
-            hit = F.col("time_text").between(F.lit(r.start_time), F.lit(r.end_time)) & message_matches(
+            hit = utf16_between("time_text", r.start_time, r.end_time) & message_matches(
                 r.message_pattern, line_pattern
             )
             aggs.append(F.count_if(hit).cast("bigint").alias(name))

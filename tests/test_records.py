@@ -152,3 +152,10 @@ def test_rejection_reasons(spark):
     assert got == [
         "blank", "stack_trace", "stack_trace", "stack_trace", "line_terminator", "no_level", "no_separator", "other",
     ]
+
+
+def test_time_range_orders_by_utf16_units(spark):
+    # U+E000 sorts after an emoji in UTF-8 bytes but before it in UTF-16 units
+    df = spark.createDataFrame([("\ue000",), ("\U0001F600",), ("a",)], "time_text string")
+    kept = [r.time_text for r in R.filter_time_range(df, "\U0001F600", "\uffff").collect()]
+    assert sorted(kept) == sorted(["\ue000", "\U0001F600"])
