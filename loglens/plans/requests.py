@@ -34,7 +34,7 @@ from loglens.functions.patterns import (
     START_TIME,
     WIDTH_MINUTES,
 )
-from loglens.operators.aggregates import pack_lengths, rank_order, unpack_line_len
+from loglens.operators.aggregates import pack_lengths, unpack_line_len
 from loglens.operators.records import message_matches, parse_logs
 from loglens.plans.workspace import materialize
 
