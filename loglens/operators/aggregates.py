@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.operators.records import rejection_reason
+from loglens.plans.workspace import materialize
 
 # Packing (message_len, line_len) into one bigint keeps the arg-max on the
 # hash-aggregate path; a struct key would force a sort-based aggregate.
@@ -93,11 +94,47 @@ def rank_intervals(counts: DataFrame) -> DataFrame:
 
 
 def rank_within(counts: DataFrame, keys: list[str]) -> DataFrame:
-    """Rank ``(interval_label, n)`` rows busiest first separately within each key group."""
+    """Rank ``(interval_label, n)`` rows busiest first separately within each key group.
+
+    One window task per group: right when groups are bounded, as the
+    minute labels of one level are. :func:`rank_within_spread` handles
+    groups of any size.
+    """
     window = Window.partitionBy(*keys).orderBy(*rank_order())
     return counts.withColumn("position", F.row_number().over(window).cast("bigint"))
 
 
+def rank_within_spread(counts: DataFrame, keys: list[str], partitions: int | None = None) -> DataFrame:
+    """:func:`rank_within` for groups of any size, a hot group included.
+
+    Rows are range-partitioned on the group keys and the rank order, so a
+    group that holds a large share of the rows is spread over many tasks.
+    Each task numbers its rows in order; a small table of per-task counts
+    per group (at most one row per task and group) gives every task's
+    offset within its group, and the position is offset plus local number.
+    The range-partitioned rows are written to the checkpoint folder once,
+    so both uses see the same partitioning.
+    """
+    spark = counts.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = rank_order()
+    spread = counts.repartitionByRange(parts, *[F.col(k) for k in keys], *order).sortWithinPartitions(
+        *keys, *order
+    )
+    tagged = materialize(
+        spread.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_seq")),
+        "rank-spread",
+    )
+    per_task = tagged.groupBy("_part", *keys).agg(
+        F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_rows")
+    )
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_task.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+    ranked = tagged.join(offsets.drop("_rows"), ["_part", *keys])
+    position = (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("bigint")
+    return ranked.withColumn("position", position).drop("_part", "_seq", "_first", "_offset")
+
+
 def level_counts_per_logger(records: DataFrame) -> DataFrame:
     """``logger, level, n``: records per logger and level, to find the components behind errors."""
     return records.groupBy("logger", "level").agg(F.count(F.lit(1)).alias("n"))

@@ -293,20 +293,20 @@ def parse_saved_interval_rows(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def rank_saved_interval_reports(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Rank each saved report on its own and write the ranked rows, one folder per report."""
+    """Rank each saved report on its own and write the ranked rows, one folder per report.
+
+    The rank is computed with :func:`rank_within_spread`, so a report that
+    holds a large share of all rows is ranked by many tasks. The output is
+    sorted by report and position before the write; a report split over
+    several tasks gets several part files whose name order is rank order.
+    """
     saved = read_table(spark, input_dir, "saved_interval_reports")
     rows = parse_interval_rows(saved).select("report_id", "interval_label", "n").distinct()
-    ranked = A.rank_within(rows, ["report_id"]).select("report_id", "position", "interval_label", "n")
+    ranked = A.rank_within_spread(rows, ["report_id"]).select("report_id", "position", "interval_label", "n")
+    ranked = materialize(ranked, "saved-ranking").orderBy("report_id", "position")
     path = _output(spark, "rank_saved_interval_reports", input_dir)
-    # The ranking window already hash-partitions by report_id, so each
-    # report's rows sit in one task and are written there in rank order.
-    (
-        ranked.sortWithinPartitions("report_id", "position")
-        .select("report_id", "interval_label", "n")
-        .write.partitionBy("report_id")
-        .csv(path)
-    )
-    return ranked.orderBy("report_id", "position")
+    ranked.select("report_id", "interval_label", "n").write.partitionBy("report_id").csv(path)
+    return ranked
 
 
 # -- report requests ---------------------------------------------------------

@@ -116,3 +116,21 @@ def test_scans_read_only_the_columns_they_use(spark, data_dir):
         assert "size_bytes" not in schema and "modified_at" not in schema
     lines_plan = _plan(P.level_counts(read_log_lines(log_files, log_lines)))
     assert "BroadcastHashJoin" in lines_plan and "LeftSemi" in lines_plan
+
+
+def test_spread_ranking_equals_window_ranking_with_a_hot_group(spark):
+    import random
+
+    rng = random.Random(1)
+    # made-up saved-report rows; report 1 holds about 60% of them
+    rows = [
+        (1 if rng.random() < 0.6 else rng.randrange(2, 50), f"{rng.randrange(24):02d}:{rng.randrange(60):02d}:00-x{i}", rng.randrange(100))
+        for i in range(20000)
+    ]
+    df = spark.createDataFrame(rows, "report_id bigint, interval_label string, n bigint")
+    cols = ("report_id", "interval_label", "n", "position")
+    plain = A.rank_within(df, ["report_id"]).select(*cols)
+    spread = A.rank_within_spread(df, ["report_id"]).select(*cols)
+    assert _same(plain, spread)
+    hot = spread.where("report_id = 1")
+    assert hot.agg(F.max("position")).first()[0] == hot.count()
