@@ -1,0 +1 @@
+"""Column expressions and the patterns and defaults they use."""

@@ -1,0 +1 @@
+"""Record-level transforms and aggregations over log records."""
