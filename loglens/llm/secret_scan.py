@@ -69,44 +69,63 @@ def _occurrences(text: Column, part: str | Column, width: int = 1) -> Column:
     return (F.length(text) - F.length(F.replace(text, F.lit(part) if isinstance(part, str) else part, F.lit("")))) / width
 
 
-def _battery(run: Column, digits: str) -> Column:
-    """Combined p-value of the three tests of ``run`` against uniform draws from ``digits``."""
-    k, n = len(digits), F.length(run).cast("double")
+def _encoded(match: Column) -> Column:
+    """A key run's span, its characters in their inferred alphabet, and that alphabet."""
+    run = F.translate(match["piece"], "-_", "+/")
+    is_hex = match["piece"].rlike("^([0-9a-f]+|[0-9A-F]+)$")
+    digits = F.when(is_hex, HEX_DIGITS).when(run.rlike("^[A-Z2-7]+$"), BASE32_DIGITS).otherwise(BASE64_DIGITS)
+    return F.struct(_span("random", match).alias("span"), F.when(is_hex, F.lower(run)).otherwise(run).alias("run"), digits.alias("digits"))
+
+
+def _battery(key: Column) -> Column:
+    """How far ``key`` is from uniform draws by each test, as standard normal values."""
+    run, digits = key["run"], key["digits"]
+    k, n = F.length(digits).cast("double"), F.length(run).cast("double")
     characters = F.filter(F.split(run, ""), lambda c: c != "")
     squares = F.aggregate(
         F.array_distinct(characters), F.lit(0.0), lambda total, c: total + F.pow(_occurrences(run, c), F.lit(2.0))
     )
     # the cube root of a chi-squared value over its degrees of freedom is nearly normal
     spread = 2 / (9 * (k - 1))
-    uniform = (F.cbrt(F.greatest(squares * k / n - n, F.lit(0.0)) / (k - 1)) - (1 - spread)) / math.sqrt(spread)
+    uniform = (F.cbrt(F.greatest(squares * k / n - n, F.lit(0.0)) / (k - 1)) - (1 - spread)) / F.sqrt(spread)
 
-    halves = F.translate(run, digits, "0" * (k // 2) + "1" * (k // 2))
-    runs = 1 + _occurrences(halves, "01", 2) + _occurrences(halves, "10", 2)
-    ordered = (runs - (n + 1) / 2) / (F.sqrt(n - 1) / 2)
+    half = (F.length(digits) / 2).cast("int")
+    halves = F.call_function("translate", run, digits, F.concat(F.repeat(F.lit("0"), half), F.repeat(F.lit("1"), half)))
+    places = F.transform(characters, lambda c: F.instr(digits, c) - (k + 1) / 2)
+    products = F.zip_with(places, F.slice(places, 2, F.length(run)), lambda a, b: a * F.coalesce(b, F.lit(0.0)))
+    serial = F.aggregate(products, F.lit(0.0), lambda total, x: total + x) / ((k * k - 1) / 12 * F.sqrt(n - 1))
+    return F.struct(
+        key["span"].alias("span"),
+        F.floor(F.log2(n)).cast("int").alias("band"),
+        n.alias("n"),
+        uniform.alias("uniform"),
+        halves.alias("halves"),
+        serial.alias("serial"),
+    )
 
-    mean, variance = (k + 1) / 2, (k * k - 1) / 12
-    places = F.transform(characters, lambda c: F.instr(F.lit(digits), c) - mean)
-    products = F.zip_with(F.slice(places, 1, F.length(run) - 1), F.slice(places, 2, F.length(run) - 1), lambda a, b: a * b)
-    serial = F.aggregate(products, F.lit(0.0), lambda total, x: total + x) / (variance * F.sqrt(n - 1))
 
-    doubt = -F.ln(_upper_tail(uniform)) - F.ln(F.least(F.lit(1.0), 2 * _upper_tail(F.abs(ordered))))
-    doubt = doubt - F.ln(F.least(F.lit(1.0), 2 * _upper_tail(F.abs(serial))))
-    return F.greatest(F.exp(-doubt) * (1 + doubt + doubt * doubt / 2), F.lit(1e-300))
+def _doubts(test: Column) -> Column:
+    """The tests' p-values, combined as the sum of their negative logarithms."""
+    runs = 1 + _occurrences(test["halves"], "01", 2) + _occurrences(test["halves"], "10", 2)
+    ordered = F.abs(runs - (test["n"] + 1) / 2) / (F.sqrt(test["n"] - 1) / 2)
+    both_sides = lambda z: -F.ln(F.least(F.lit(1.0), 2 * _upper_tail(z)))
+    doubt = -F.ln(_upper_tail(test["uniform"])) + both_sides(ordered) + both_sides(F.abs(test["serial"]))
+    return F.struct(test["span"].alias("span"), test["band"].alias("band"), doubt.alias("doubt"))
 
 
-def _random_test(match: Column) -> Column:
-    """A key run's span with its band of length and the step of its p-value."""
-    run = F.translate(match["piece"], "-_", "+/")
-    p = (
-        F.when(F.lower(run).rlike("^[0-9a-f]+$"), _battery(F.lower(run), HEX_DIGITS))
-        .when(run.rlike("^[A-Z2-7]+$"), _battery(run, BASE32_DIGITS))
-        .otherwise(_battery(run, BASE64_DIGITS))
-    )
-    return F.struct(
-        _span("random", match).alias("span"),
-        F.floor(F.log2(F.length(run).cast("double"))).cast("int").alias("band"),
-        F.least(F.floor(-F.log10(p) * STEPS_PER_DECADE), F.lit(LAST_STEP)).cast("int").alias("step"),
-    )
+def _step(test: Column) -> Column:
+    """A key run's span with its band of length and the step of its combined p-value."""
+    doubt = test["doubt"]
+    decades = (doubt - F.ln(1 + doubt + doubt * doubt / 2)) / math.log(10)
+    step = F.least(F.floor(decades * STEPS_PER_DECADE), F.lit(LAST_STEP)).cast("int")
+    return F.struct(test["span"].alias("span"), test["band"].alias("band"), step.alias("step"))
+
+
+def random_tests(matches: Column) -> Column:
+    """``span, band, step`` of each key run; a higher step means a smaller p-value."""
+    for part in (_encoded, _battery, _doubts, _step):
+        matches = F.transform(matches, part)
+    return matches
 
 
 def _rejected_from(tests: DataFrame, rate: float) -> dict[int, int]:
@@ -135,7 +154,7 @@ def _scanned(docs: DataFrame, row: Column, text: Column, rate: float) -> DataFra
             F.transform(_matches(text, ACCESS), lambda m: _span("access", m)),
             F.transform(_matches(text, HEX), lambda m: _span("hex", m)),
         ).alias("known"),
-        F.transform(mixed, _random_test).alias("tests"),
+        random_tests(mixed).alias("tests"),
     )
     found = materialize(found, "secrets")
     first = _rejected_from(found.select(F.inline("tests")), rate)
