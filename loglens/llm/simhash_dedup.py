@@ -44,16 +44,17 @@ def simhash(text: bytes, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3) -> DataFrame:
-    """``doc_id, fingerprint`` (the 64 bits as a signed long) for every row; a null text is an empty one."""
+    """``doc_id, text_hash, fingerprint`` (64 bits as a signed long) for every row; a null text is an empty one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).cast(pa.large_binary())
+            texts = batch.column(2).cast(pa.large_binary())
             values = [simhash(text.as_py() or b"", shingle_words) for text in texts]
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0), "fingerprint": np.array(values, np.uint64).view(np.int64)})
+            prints = pa.array(np.array(values, np.uint64).view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), prints], names=["doc_id", "text_hash", "fingerprint"])
 
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(run, "doc_id long, fingerprint long")
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
+    return texts.mapInArrow(run, "doc_id long, text_hash long, fingerprint long")
 
 
 def close_fingerprints(distinct: DataFrame, max_bits: int = 2, pivots: int = 12) -> DataFrame:
@@ -82,7 +83,7 @@ def close_fingerprints(distinct: DataFrame, max_bits: int = 2, pivots: int = 12)
 def group_near_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 2
 ) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` for every row of ``docs``.
+    """``doc_id, fingerprint, component_id, text_hash`` for every row of ``docs``.
 
     Documents link when their fingerprints differ in at most ``max_bits``
     bits; ``component_id`` is the smallest id reachable by links. Texts
@@ -94,7 +95,9 @@ def group_near_copies(
     distinct = marks.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("least_id"))
     links = close_fingerprints(distinct.select(F.col("node").alias("fingerprint")), max_bits)
     groups = smallest_reachable(distinct, links)
-    return marks.join(groups, F.col("fingerprint") == F.col("node")).select("doc_id", "fingerprint", "component_id")
+    return marks.join(groups, F.col("fingerprint") == F.col("node")).select(
+        "doc_id", "fingerprint", "component_id", "text_hash"
+    )
 
 
 def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -103,8 +106,8 @@ def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: st
     A row that is listed more than once stays once. Rows without an id stay if
     no row of their group has one, equal texts among them once.
     """
-    groups = group_near_copies(docs, id_col, text_col)
-    least = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("least_id")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("hash"))
-    kept = rows.join(least, F.col("id").eqNullSafe(F.col("least_id")), "left_semi").dropDuplicates(["id", "hash"])
-    return kept.select("row.*")
+    groups = group_near_copies(docs, id_col, text_col).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    known = lambda column: F.coalesce(F.col(column).cast("long"), F.lit(-(2**63))).alias("id")
+    least = groups.select(known("doc_id"), F.col("text_hash").alias("hash"))
+    rows = docs.select(F.struct("*").alias("row"), known(id_col), F.xxhash64(text_col).alias("hash"))
+    return rows.join(least, ["id", "hash"], "left_semi").dropDuplicates(["id", "hash"]).select("row.*")
