@@ -78,6 +78,13 @@ def clock_second(c: str | Column) -> Column:
     return F.when(is_valid_clock(c), clock_minute(c) * 60 + seconds)
 
 
+def clock_nanos(c: str | Column) -> Column:
+    """Nanosecond of the day of a clock text, to its last digit; null unless valid."""
+    c = _col(c)
+    fraction = F.when(F.length(c) > 9, F.rpad(F.substring(c, 10, 9), 9, "0").cast("bigint")).otherwise(F.lit(0))
+    return F.when(is_valid_clock(c), clock_second(c).cast("bigint") * 1_000_000_000 + fraction)
+
+
 def minute_text(minute: Column) -> Column:
     """``HH:MM:00`` for a minute of the day in 0..1439."""
     return F.format_string("%02d:%02d:00", F.floor(minute / 60).cast("int"), F.pmod(minute, F.lit(60)))

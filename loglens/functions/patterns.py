@@ -8,6 +8,11 @@ Patterns are never checked with Python's ``re``, whose dialect differs.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
 # Default line grammar: time, [thread], LEVEL, logger, " - ", message.
 # Groups 1 to 5 are time_text, thread, level, logger and message; every
 # group is greedy, so a message holding " - " splits at its last " - ".
@@ -50,3 +55,21 @@ def full(pattern: str) -> str:
     also matches before a final line terminator such as U+2028.
     """
     return r"\A(?:" + pattern + r")\z"
+
+
+@lru_cache(maxsize=1024)
+def full_given(pattern: str) -> str:
+    """:func:`full` for any valid pattern that a user gives.
+
+    An open ``\\Q`` quote or a trailing ``(?x)`` comment would take in the
+    closing anchor. The quote is then ended, or the comment's line, whichever
+    first makes the anchored pattern compile as Java.
+    """
+    if "\\Q" not in pattern and "#" not in pattern:
+        return full(pattern)
+    forms = [full(pattern + end) for end in ("", "\\E", "\n", "\\E\n")]
+    compiled = F.call_function("try_reflect", F.lit("java.util.regex.Pattern"), F.lit("compile"), F.col("form"))
+    spark = SparkSession.active()
+    rows = spark.createDataFrame(list(enumerate(forms)), "place int, form string").where(compiled.isNotNull())
+    best = rows.orderBy("place").first()
+    return best["form"] if best else forms[0]

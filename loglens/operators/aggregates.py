@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.functions.columns import clock_nanos
 from loglens.operators.records import rejection_reason
 from loglens.plans.workspace import materialize
+from loglens.sources.listing import readable_files
 
 # Packing (message_len, line_len) into one bigint keeps the arg-max on the
 # hash-aggregate path; a struct key would force a sort-based aggregate.
@@ -22,14 +24,39 @@ _LOW_BITS = 32
 _LOW_MASK = (1 << _LOW_BITS) - 1
 
 
-def count_by_level(records: DataFrame) -> DataFrame:
+def fold(
+    rows: DataFrame,
+    keys: list[str],
+    counts: dict[str, Column],
+    peaks: dict[str, Column] | None = None,
+    log_files: DataFrame | None = None,
+) -> DataFrame:
+    """Aggregate ``rows`` by ``keys``: ``counts`` add up over the rows, ``peaks`` are maxima.
+
+    With ``log_files``, only rows of files that the reader accepts count. The
+    rows are then folded per file first, and the listing is joined with those
+    few partial results, so no log text crosses a shuffle however long the
+    listing is.
+    """
+    peaks = peaks or {}
+    partial = [c.alias(name) for name, c in {**counts, **peaks}.items()]
+    if log_files is None:
+        return rows.groupBy(*keys).agg(*partial)
+    per_file = rows.groupBy("file_id", *keys).agg(*partial)
+    read = per_file.join(readable_files(log_files).select("file_id"), "file_id", "left_semi")
+    return read.groupBy(*keys).agg(
+        *[F.sum(name).cast("bigint").alias(name) for name in counts], *[F.max(name).alias(name) for name in peaks]
+    )
+
+
+def count_by_level(records: DataFrame, log_files: DataFrame | None = None) -> DataFrame:
     """``level, n``: records per level. A level without records is absent, not zero."""
-    return records.groupBy("level").agg(F.count(F.lit(1)).alias("n"))
+    return fold(records, ["level"], {"n": F.count(F.lit(1))}, log_files=log_files)
 
 
-def count_by_interval(labelled: DataFrame) -> DataFrame:
+def count_by_interval(labelled: DataFrame, log_files: DataFrame | None = None) -> DataFrame:
     """``interval_label, n``: records per interval label. Empty minutes are absent."""
-    return labelled.groupBy("interval_label").agg(F.count(F.lit(1)).alias("n"))
+    return fold(labelled, ["interval_label"], {"n": F.count(F.lit(1))}, log_files=log_files)
 
 
 def pack_lengths(message_len: Column, line_len: Column) -> Column:
@@ -42,15 +69,15 @@ def unpack_line_len(packed: Column) -> Column:
     return packed.bitwiseAND(F.lit(_LOW_MASK))
 
 
-def longest_message_by_level(measured: DataFrame) -> DataFrame:
+def longest_message_by_level(measured: DataFrame, log_files: DataFrame | None = None) -> DataFrame:
     """``level, line_len``: line length of each level's longest-message record.
 
     This is an arg-max, not ``max(line_len)``: the record with the longest
     message wins, ties go to the longer line, and that record's line length
     is reported. Input needs ``level``, ``message_len`` and ``line_len``.
     """
-    best = F.max(pack_lengths(F.col("message_len"), F.col("line_len"))).alias("_best")
-    return measured.groupBy("level").agg(best).select(
+    best = F.max(pack_lengths(F.col("message_len"), F.col("line_len")))
+    return fold(measured, ["level"], {}, {"_best": best}, log_files).select(
         "level", unpack_line_len(F.col("_best")).alias("line_len")
     )
 
@@ -135,15 +162,52 @@ def rank_within_spread(counts: DataFrame, keys: list[str], partitions: int | Non
     return ranked.withColumn("position", position).drop("_part", "_seq", "_first", "_offset")
 
 
-def level_counts_per_logger(records: DataFrame) -> DataFrame:
+def level_counts_per_logger(records: DataFrame, log_files: DataFrame | None = None) -> DataFrame:
     """``logger, level, n``: records per logger and level, to find the components behind errors."""
-    return records.groupBy("logger", "level").agg(F.count(F.lit(1)).alias("n"))
+    return fold(records, ["logger", "level"], {"n": F.count(F.lit(1))}, log_files=log_files)
 
 
-def count_by_reason(rejected: DataFrame) -> DataFrame:
+def count_by_reason(rejected: DataFrame, log_files: DataFrame | None = None) -> DataFrame:
     """``reason, n``: rejected lines per rejection reason (see ``rejection_reason``)."""
-    return rejected.groupBy(rejection_reason(F.col("line")).alias("reason")).agg(
-        F.count(F.lit(1)).alias("n")
+    explained = rejected.withColumn("reason", rejection_reason(F.col("line")))
+    return fold(explained, ["reason"], {"n": F.count(F.lit(1))}, log_files=log_files)
+
+
+def late_line_counts(records: DataFrame, log_files: DataFrame) -> DataFrame:
+    """``file_id, path, timed_lines, late_lines`` of every read file with a timed line.
+
+    A timed line is a record with a valid clock; it is late when its clock is
+    earlier than that of the timed line before it in its file. Repeated rows
+    count once. The positions are range-partitioned, so a file with a large
+    share of the lines is spread over many tasks; each task compares its own
+    lines, and the first line of a file in a task is compared with the last
+    clock of the tasks before it.
+    """
+    timed = records.select("file_id", "byte_offset", clock_nanos(F.col("time_text")).alias("clock"))
+    spread = timed.where(F.col("clock").isNotNull()).repartitionByRange("file_id", "byte_offset")
+    tagged = materialize(
+        spread.dropDuplicates(["file_id", "byte_offset"]).withColumn("_part", F.spark_partition_id()), "timed-lines"
+    )
+    in_task = Window.partitionBy("file_id", "_part").orderBy("byte_offset")
+    late = F.col("clock") < F.lag("clock").over(in_task)
+    per_task = (
+        tagged.withColumn("_late", late)
+        .groupBy("file_id", "_part")
+        .agg(
+            F.count(F.lit(1)).alias("timed"),
+            F.count_if("_late").alias("late"),
+            F.min_by("clock", "byte_offset").alias("first"),
+            F.max_by("clock", "byte_offset").alias("last"),
+        )
+    )
+    first_late = F.col("first") < F.lag("last").over(Window.partitionBy("file_id").orderBy("_part"))
+    per_file = (
+        per_task.withColumn("_late", F.coalesce(first_late.cast("int"), F.lit(0)))
+        .groupBy("file_id")
+        .agg(F.sum("timed").alias("timed_lines"), F.sum(F.col("late") + F.col("_late")).alias("late_lines"))
+    )
+    return per_file.join(readable_files(log_files).select("file_id", "path"), "file_id").select(
+        "file_id", "path", "timed_lines", "late_lines"
     )
 
 
@@ -154,7 +218,7 @@ def level_counts_per_file(records: DataFrame, log_files: DataFrame) -> DataFrame
     joined, so the join sees one row per file and level, never per record.
     """
     counts = records.groupBy("file_id", "level").agg(F.count(F.lit(1)).alias("n"))
-    return counts.join(log_files.select("file_id", "path"), "file_id", "inner").select(
+    return counts.join(readable_files(log_files).select("file_id", "path"), "file_id", "inner").select(
         "file_id", "path", "level", "n"
     )
 
@@ -168,7 +232,7 @@ def level_counts_per_host(records: DataFrame, log_files: DataFrame) -> DataFrame
     """
     per_file = records.groupBy("file_id", "level").agg(F.count(F.lit(1)).alias("n"))
     return (
-        per_file.join(log_files.select("file_id", "host"), "file_id", "inner")
+        per_file.join(readable_files(log_files).select("file_id", "host"), "file_id", "inner")
         .groupBy("host", "level")
         .agg(F.sum("n").cast("bigint").alias("n"))
     )

@@ -33,15 +33,19 @@ from loglens.functions.patterns import (
     START_TIME,
     WIDTH_MINUTES,
     full,
+    full_given,
 )
 
 RECORD_FIELDS = ("time_text", "thread", "level", "logger", "message")
 
-# Every line the default grammar accepts holds a blank, a dash and a blank
-# (the "\s+-\s+" before the message). Testing that first is linear and
-# turns away lines that repeat header-like text without ever completing a
-# record, on which the greedy grammar backtracks for a long time.
-_DEFAULT_GRAMMAR_PRECHECK = r"\s-\s"
+# What every line of the default grammar has: none of the line terminators that
+# neither "." nor "\s" takes; a last separator with a message after it; and, before
+# that separator, a thread, a level and a logger. Each test takes linear time, while
+# the greedy grammar backtracks very long on lines that repeat headers without ever
+# completing a record.
+_TERMINATORS = "[\u0085\u2028\u2029]"
+_HEAD = r"(?s)\A(.+)\s-\s+(?-s:.)"
+_HEADER = r"(?s)\A(?>.+?\s\[).+?\]\s+(?:WARN|ERROR|DEBUG|INFO)\s."
 
 # Separator for the one-pass parse. Lines that contain it take the
 # slower group-by-group path, so no line can be mis-split.
@@ -51,7 +55,7 @@ _SEP = "\u0000"
 def _may_match(line: Column, line_pattern: str) -> Column:
     """A cheap necessary condition for a full match (always true for custom grammars)."""
     if line_pattern == LINE_PATTERN:
-        return line.rlike(_DEFAULT_GRAMMAR_PRECHECK)
+        return ~line.rlike(_TERMINATORS) & F.regexp_extract(line, _HEAD, 1).rlike(_HEADER)
     return F.lit(True)
 
 
@@ -161,7 +165,7 @@ def message_matches(
     """True when the whole message matches ``message_pattern`` (Java rules)."""
     if line_pattern == LINE_PATTERN and message_pattern in _MATCH_ALL_MESSAGES:
         return F.col(message).isNotNull()
-    return F.col(message).rlike(full(message_pattern))
+    return F.col(message).rlike(full_given(message_pattern))
 
 
 def filter_message(

@@ -20,6 +20,7 @@ from loglens.operators import records as R
 from loglens.plans import reports as P
 from loglens.plans import requests as Q
 from loglens.plans.workspace import input_key, materialize, run_id, state_path, work_path
+from loglens.sources.listing import clean_lines
 from loglens.sources.listing import read_log_lines as _read_log_lines
 from loglens.sources.listing import skipped_input_files as _skipped_input_files
 from loglens.sources.report_files import (
@@ -68,6 +69,12 @@ def log_lines_of(spark: SparkSession, input_dir: str) -> DataFrame:
     return _read_log_lines(log_files, log_lines)
 
 
+def unlisted_lines_of(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
+    """Arguments ``lines`` and ``log_files`` of the reports, which check the listing after folding the lines."""
+    log_files, log_lines = load_log_tables(spark, input_dir)
+    return {"lines": clean_lines(log_lines), "log_files": log_files}
+
+
 def records_of(spark: SparkSession, input_dir: str) -> DataFrame:
     """Parsed records of the input folder."""
     return R.parse_logs(log_lines_of(spark, input_dir))
@@ -146,19 +153,19 @@ def record_lengths(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def level_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count records per level, write the report, return it."""
-    report = P.level_counts(log_lines_of(spark, input_dir))
+    report = P.level_counts(**unlisted_lines_of(spark, input_dir))
     return _written(report, _output(spark, "level_counts", input_dir) + "/MR3", input_dir)
 
 
 def level_counts_in_range(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count matching records per level in the default time range, write the report, return it."""
-    report = P.level_counts_in_range(log_lines_of(spark, input_dir))
+    report = P.level_counts_in_range(**unlisted_lines_of(spark, input_dir))
     return _written(report, _output(spark, "level_counts_in_range", input_dir) + "/MR1", input_dir)
 
 
 def longest_message_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per level, the line length of the longest-message record; written and returned."""
-    report = P.longest_message_lines(log_lines_of(spark, input_dir))
+    report = P.longest_message_lines(**unlisted_lines_of(spark, input_dir))
     return _written(report, _output(spark, "longest_message_lines", input_dir) + "/MR4", input_dir)
 
 
@@ -170,7 +177,7 @@ def longest_matching_message_lines(spark: SparkSession, input_dir: str) -> DataF
 
 def interval_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Unranked ERROR counts per minute label, written as an intermediate report."""
-    counts = P.interval_counts(log_lines_of(spark, input_dir), on_bad_time="drop")
+    counts = P.interval_counts(**unlisted_lines_of(spark, input_dir), on_bad_time="drop")
     path = _output(spark, "interval_counts", input_dir) + "/intermediate"
     write_report(counts, path, inputs=_inputs(input_dir))
     return read_interval_counts(spark, path)
@@ -186,7 +193,7 @@ def busiest_intervals(spark: SparkSession, input_dir: str) -> DataFrame:
     written.
     """
     out = _output(spark, "busiest_intervals", input_dir)
-    counts = P.interval_counts(log_lines_of(spark, input_dir), on_bad_time="error")
+    counts = P.interval_counts(**unlisted_lines_of(spark, input_dir), on_bad_time="error")
     write_report(counts, out + "/intermediate", inputs=_inputs(input_dir))
     ranked = A.rank_intervals(read_interval_counts(spark, out + "/intermediate"))
     return _written_ranking(ranked, out + "/MR2", input_dir)
@@ -200,8 +207,8 @@ def busiest_intervals_skipping_bad_times(spark: SparkSession, input_dir: str) ->
     and written beside the report.
     """
     out = _output(spark, "busiest_intervals_skipping_bad_times", input_dir)
-    counts = materialize(P.interval_counts_with_bad_clocks(log_lines_of(spark, input_dir)), "interval-counts")
-    left_out = counts.where(F.col("interval_label").isNull()).select(F.col("n").alias("left_out"))
+    counts = materialize(P.interval_counts_with_bad_clocks(**unlisted_lines_of(spark, input_dir)), "interval-counts")
+    left_out = counts.agg(F.coalesce(F.sum(F.when(F.col("interval_label").isNull(), F.col("n"))), F.lit(0)).alias("left_out"))
     left_out.coalesce(1).write.option("header", True).csv(out + "/left_out")
     log.info("busiest intervals: count of records left out for a bad clock written to %s/left_out", out)
     ranked = A.rank_intervals(counts.where(F.col("interval_label").isNotNull()))
@@ -234,34 +241,41 @@ def approx_top_busiest_intervals(spark: SparkSession, input_dir: str) -> DataFra
 def level_counts_per_file(spark: SparkSession, input_dir: str) -> DataFrame:
     """Records per input file and level, with the file's path."""
     log_files, log_lines = load_log_tables(spark, input_dir)
-    records = R.parse_logs(_read_log_lines(log_files, log_lines))
+    records = R.parse_logs(clean_lines(log_lines))
     return A.level_counts_per_file(records, log_files).orderBy("file_id", "level")
 
 
 def level_counts_per_host(spark: SparkSession, input_dir: str) -> DataFrame:
     """Records per producing host and level; files without a host form one group."""
     log_files, log_lines = load_log_tables(spark, input_dir)
-    records = R.parse_logs(_read_log_lines(log_files, log_lines))
+    records = R.parse_logs(clean_lines(log_lines))
     return A.level_counts_per_host(records, log_files).orderBy("host", "level")
 
 
 def level_counts_per_logger(spark: SparkSession, input_dir: str) -> DataFrame:
     """Records per logger and level, busiest logger first within each level."""
-    counts = A.level_counts_per_logger(records_of(spark, input_dir))
+    log_files, log_lines = load_log_tables(spark, input_dir)
+    counts = A.level_counts_per_logger(R.parse_logs(clean_lines(log_lines)), log_files)
     return counts.orderBy("level", F.col("n").desc(), "logger")
 
 
 def rejected_line_reasons(spark: SparkSession, input_dir: str) -> DataFrame:
     """Lines the grammar rejects, counted per reason, so dropped data is explained."""
-    rejected = R.rejected_lines(log_lines_of(spark, input_dir))
-    return A.sort_small(A.count_by_reason(rejected), "reason")
+    log_files, log_lines = load_log_tables(spark, input_dir)
+    return A.sort_small(A.count_by_reason(R.rejected_lines(clean_lines(log_lines)), log_files), "reason")
+
+
+def late_line_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per file, how many lines carry an earlier time than the timed line before them."""
+    log_files, log_lines = load_log_tables(spark, input_dir)
+    return A.late_line_counts(R.parse_logs(clean_lines(log_lines)), log_files).orderBy("file_id")
 
 
 def run_all_reports(spark: SparkSession, input_dir: str) -> DataFrame:
     """All four reports from one reading of the input, each in its own folder."""
     reports = P.run_reports(
-        log_lines_of(spark, input_dir),
-        "All",
+        **unlisted_lines_of(spark, input_dir),
+        names="All",
         output_dir=_output(spark, "run_all_reports", input_dir),
         inputs=_inputs(input_dir),
     )
@@ -271,14 +285,14 @@ def run_all_reports(spark: SparkSession, input_dir: str) -> DataFrame:
 def write_level_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Write the level counts as a report folder and return the data file's numbered lines."""
     path = _output(spark, "write_level_report", input_dir) + "/MR3"
-    write_report(P.level_counts(log_lines_of(spark, input_dir)), path, inputs=_inputs(input_dir))
+    write_report(P.level_counts(**unlisted_lines_of(spark, input_dir)), path, inputs=_inputs(input_dir))
     return read_report_lines(spark, path)
 
 
 def write_busiest_intervals_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Write the interval ranking as a report folder and return the data file's numbered lines."""
     path = _output(spark, "write_busiest_intervals_report", input_dir) + "/MR2"
-    ranked = P.busiest_intervals(log_lines_of(spark, input_dir), on_bad_time="drop")
+    ranked = P.busiest_intervals(**unlisted_lines_of(spark, input_dir), on_bad_time="drop")
     write_report(ranked.select("interval_label", "n"), path, inputs=_inputs(input_dir))
     return read_report_lines(spark, path)
 
@@ -327,7 +341,7 @@ def requested_range_counts(spark: SparkSession, input_dir: str) -> DataFrame:
         if r.wants("MR1")
     ]
     only_range = [Q.Request(**{**r.__dict__, "report": "MR1"}) for r in requests]
-    rows = Q.run_requests(log_lines_of(spark, input_dir), only_range)
+    rows = Q.run_requests(requests=only_range, **unlisted_lines_of(spark, input_dir))
     return rows.select("request_id", F.col("label").alias("level"), F.col("value").alias("n")).orderBy(
         "request_id", "level"
     )
@@ -341,7 +355,7 @@ def requested_busiest_intervals(spark: SparkSession, input_dir: str) -> DataFram
         if r.wants("MR2")
     ]
     only_intervals = [Q.Request(**{**r.__dict__, "report": "MR2"}) for r in requests]
-    rows = Q.run_requests(log_lines_of(spark, input_dir), only_intervals)
+    rows = Q.run_requests(requests=only_intervals, **unlisted_lines_of(spark, input_dir))
     return rows.select(
         "request_id", "position", F.col("label").alias("interval_label"), F.col("value").alias("n")
     ).orderBy("request_id", "position")
@@ -358,7 +372,7 @@ def run_requested_reports(spark: SparkSession, input_dir: str) -> DataFrame:
     Q.validate_report_requests(requests_table).coalesce(1).write.option("header", True).csv(
         out + "/request_status"
     )
-    rows = Q.run_requests(log_lines_of(spark, input_dir), Q.collect_requests(requests_table))
+    rows = Q.run_requests(requests=Q.collect_requests(requests_table), **unlisted_lines_of(spark, input_dir))
     rows = materialize(rows, "request-rows")
     (
         rows.repartition("request_id", "report")
@@ -380,5 +394,5 @@ def merge_records_table(spark: SparkSession, input_dir: str) -> DataFrame:
     Running it again over the same input adds nothing.
     """
     table = state_path(spark, "tables", "merged_records", input_key(input_dir))
-    merge_records(records_of(spark, input_dir), table)
+    merge_records(log_lines_of(spark, input_dir), table, R.parse_logs)
     return read_records_table(spark, table)

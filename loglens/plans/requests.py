@@ -34,14 +34,10 @@ from loglens.functions.patterns import (
     START_TIME,
     WIDTH_MINUTES,
 )
-from loglens.operators.aggregates import pack_lengths, unpack_line_len
+from loglens.operators.aggregates import fold, pack_lengths, unpack_line_len
 from loglens.operators.records import message_matches, parse_logs
 from loglens.plans.workspace import materialize
 
-# Requests answered per scan; more requests take more scans, never fewer columns.
-REQUESTS_PER_SCAN = 64
-
-
 def is_java_regex(pattern: Column) -> Column:
     """True when ``pattern`` compiles as a ``java.util.regex.Pattern``.
 
@@ -119,7 +115,9 @@ def collect_requests(requests: DataFrame) -> list[Request]:
     return [Request(**row.asDict()) for row in rows]
 
 
-def _request_summary(lines: DataFrame, batch: list[Request], line_pattern: str) -> tuple[DataFrame, dict]:
+def _request_summary(
+    lines: DataFrame, batch: list[Request], line_pattern: str, log_files: DataFrame | None
+) -> tuple[DataFrame, dict]:
     """One aggregate keyed by ``(level, minute)`` answering every request of ``batch``.
 
     A range request's count is ``count_if(in range AND message matches)``;
@@ -130,13 +128,14 @@ def _request_summary(lines: DataFrame, batch: list[Request], line_pattern: str)
     """
     records = parse_logs(lines, line_pattern)
     keyed = records.select(
+        *["file_id"] * (log_files is not None),
         "level",
         "time_text",
         "message",
         clock_minute(F.col("time_text")).alias("minute"),
         pack_lengths(utf16_length("message"), utf16_length("line")).alias("_packed"),
     )
-    aggs = [F.count(F.lit(1)).alias("total"), F.max("_packed").alias("best")]
+    counts = {"total": F.count(F.lit(1))}
     names: dict = {"range": {}, "interval": {}}
     for r in batch:
         if r.wants("MR1"):
@@ -144,15 +143,15 @@ def _request_summary(lines: DataFrame, batch: list[Request], line_pattern: str)
             hit = utf16_between("time_text", r.start_time, r.end_time) & message_matches(
                 r.message_pattern, line_pattern
             )
-            aggs.append(F.count_if(hit).cast("bigint").alias(name))
+            counts[name] = F.count_if(hit).cast("bigint")
             names["range"][r.request_id] = name
     pairs = sorted({(r.level, r.message_pattern) for r in batch if r.wants("MR2")})
     for i, (level, pattern) in enumerate(pairs):
         name = f"_i{i}"
         hit = (F.col("level") == F.lit(level)) & F.col("minute").isNotNull() & message_matches(pattern, line_pattern)
-        aggs.append(F.count_if(hit).cast("bigint").alias(name))
+        counts[name] = F.count_if(hit).cast("bigint")
         names["interval"][(level, pattern)] = name
-    return keyed.groupBy("level", "minute").agg(*aggs), names
+    return fold(keyed, ["level", "minute"], counts, {"best": F.max("_packed")}, log_files), names
 
 
 def _stack(df: DataFrame, keys: list[str], entries: list[tuple[Column, ...]], fields: list[str]) -> DataFrame:
@@ -222,23 +221,29 @@ def _batch_rows(summary: DataFrame, batch: list[Request], names: dict) -> DataFr
 
 
 def run_requests(
-    lines: DataFrame, requests: list[Request], line_pattern: str = LINE_PATTERN
+    lines: DataFrame,
+    requests: list[Request],
+    line_pattern: str = LINE_PATTERN,
+    log_files: DataFrame | None = None,
+    requests_per_scan: int = 64,
 ) -> DataFrame:
     """``request_id, report, label, value, position`` for every given request.
 
     ``MR1`` rows are the request's range counts, ``MR2`` its ranked
     intervals, ``MR3`` and ``MR4`` the whole-log level counts and
     longest-message line lengths (they take no parameters). ``position``
-    is the row's place within its request's part.
+    is the row's place within its request's part. With ``log_files``, only
+    lines of files that the reader accepts count. Every ``requests_per_scan``
+    requests share one reading of the logs; the number changes no result.
     """
     schema = "request_id bigint, report string, label string, value bigint, position bigint"
     spark = lines.sparkSession
     if not requests:
         return spark.createDataFrame([], schema)
     results = []
-    for i in range(0, len(requests), REQUESTS_PER_SCAN):
-        batch = requests[i : i + REQUESTS_PER_SCAN]
-        summary, names = _request_summary(lines, batch, line_pattern)
+    for i in range(0, len(requests), requests_per_scan):
+        batch = requests[i : i + requests_per_scan]
+        summary, names = _request_summary(lines, batch, line_pattern, log_files)
         summary = materialize(summary, "request-summary")
         results.append(_batch_rows(summary, batch, names))
     out = results[0]

@@ -43,6 +43,15 @@ def strip_bom(line: Column, byte_offset: Column) -> Column:
     ).otherwise(line)
 
 
+def clean_lines(log_lines: DataFrame) -> DataFrame:
+    """``file_id, byte_offset, line`` of every row, without byte order marks.
+
+    Rows of files the reader skips are still there: reports take the listing
+    into account after they have folded the rows of each file.
+    """
+    return log_lines.select("file_id", "byte_offset", strip_bom(F.col("line"), F.col("byte_offset")).alias("line"))
+
+
 def read_log_lines(log_files: DataFrame, log_lines: DataFrame) -> DataFrame:
     """Every line of every readable listed file: ``file_id, byte_offset, line``.
 
@@ -53,29 +62,20 @@ def read_log_lines(log_files: DataFrame, log_lines: DataFrame) -> DataFrame:
     (with adaptive skew splitting for the busiest files).
     """
     files = readable_files(log_files).select("file_id")
-    return log_lines.join(files, "file_id", "left_semi").select(
-        "file_id",
-        "byte_offset",
-        strip_bom(F.col("line"), F.col("byte_offset")).alias("line"),
-    )
+    return clean_lines(log_lines.join(files, "file_id", "left_semi"))
 
 
 def skipped_input_files(log_files: DataFrame, log_lines: DataFrame) -> DataFrame:
     """Listed files the reader skips: ``file_id, path, reason, line_count``.
 
     ``line_count`` counts the file's rows in ``log_lines`` (0 when none), so
-    silent skips become visible. Lines are first cut down to skipped files
-    and counted per file with a map-side partial aggregate, so only one row
-    per skipped file and task crosses the shuffle.
+    silent skips become visible. Lines are counted per file before the
+    listing is joined, so only one row per file and task crosses the shuffle.
     """
     skipped = log_files.select(
         "file_id", "path", _skip_reason(F.col("path")).alias("reason")
     ).where(F.col("reason").isNotNull())
-    counts = (
-        log_lines.join(skipped.select("file_id"), "file_id", "left_semi")
-        .groupBy("file_id")
-        .agg(F.count(F.lit(1)).alias("line_count"))
-    )
+    counts = log_lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("line_count"))
     return skipped.join(counts, "file_id", "left").select(
         "file_id",
         "path",

@@ -20,63 +20,55 @@ writer at a time is assumed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.plans.workspace import materialize, run_id
+from loglens.plans.workspace import run_id
 
 KEY = ("file_id", "byte_offset")
 
 
-def _committed_batches(spark: SparkSession, table: str) -> list[str]:
+def _commits(spark: SparkSession, table: str) -> DataFrame | None:
     try:
-        rows = spark.read.parquet(f"{table}/commits").select("batch").distinct().collect()
+        return spark.read.parquet(f"{table}/commits").select("batch").distinct()
     except AnalysisException:
-        return []
-    return sorted(r["batch"] for r in rows)
+        return None
 
 
 def read_records_table(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
     """The committed rows of a records table (empty when nothing is committed yet)."""
-    batches = _committed_batches(spark, table)
-    if not batches:
+    commits = _commits(spark, table)
+    if commits is None:
         if schema is None:
             raise ValueError(f"records table {table!r} has no committed rows and no schema was given")
         return spark.createDataFrame([], schema)
     data = spark.read.option("basePath", f"{table}/data").parquet(f"{table}/data")
-    return data.where(F.col("batch").cast("string").isin(batches)).drop("batch")
+    return data.withColumn("batch", F.col("batch").cast("string")).join(commits, "batch", "left_semi").drop("batch")
 
 
-def merge_records(records: DataFrame, table: str) -> str:
-    """Insert the records whose position the table lacks; return the merge's batch name.
+def merge_records(
+    rows: DataFrame, table: str, transform: Callable[[DataFrame], DataFrame] = lambda new: new
+) -> str:
+    """Insert the rows whose position the table lacks; return the merge's batch name.
 
-    Rows equal in ``(file_id, byte_offset)`` are copies of one line, so
-    within the incoming rows one per position is kept. The deduplicated
-    rows are staged once; their ``file_id`` range then bounds the scan of
-    the table's keys (a filter pushed down to parquet row-group statistics),
-    and a left anti join on the key removes positions already present.
-    Each batch is written range-partitioned and sorted by ``file_id``, so
-    every file and row group covers a narrow range of files: a merge of
-    newly arrived files reads little of an old, large table.
+    Positions the table holds are removed first, by a left anti join that
+    reads only its keys within the ``file_id`` range of ``rows``. What is left
+    is range-partitioned by position, so a file with a large share of the rows
+    is written by many tasks and every part file covers a narrow range. Equal
+    positions then lie in one task and are copies of one line, of which one is
+    kept. Only these rows go through ``transform`` (the parse, say).
     """
-    spark = records.sparkSession
-    batches = _committed_batches(spark, table)
+    spark = rows.sparkSession
     name = run_id()
-    incoming = materialize(records.dropDuplicates(list(KEY)), "merge-incoming")
-    if batches:
-        lo, hi = incoming.agg(F.min("file_id"), F.max("file_id")).first()
+    if _commits(spark, table) is not None:
+        lo, hi = rows.agg(F.min("file_id"), F.max("file_id")).first()
         if lo is not None:
-            existing = (
-                read_records_table(spark, table)
-                .where(F.col("file_id").between(lo, hi))
-                .select(*KEY)
-            )
-            incoming = incoming.join(existing, list(KEY), "left_anti")
-    (
-        incoming.repartitionByRange("file_id")
-        .sortWithinPartitions("file_id", "byte_offset")
-        .write.parquet(f"{table}/data/batch={name}")
-    )
+            held = read_records_table(spark, table).where(F.col("file_id").between(lo, hi)).select(*KEY)
+            rows = rows.join(held, list(KEY), "left_anti")
+    placed = rows.repartitionByRange(*KEY).dropDuplicates(list(KEY)).sortWithinPartitions(*KEY)
+    transform(placed).write.parquet(f"{table}/data/batch={name}")
     spark.createDataFrame([(name,)], "batch string").write.mode("append").parquet(f"{table}/commits")
     return name

@@ -21,27 +21,6 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(input_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a small scan over all cores; leave a large one as scanned.
-
-    Parsing is CPU-bound, and a parquet file is read in parallel only
-    across its row groups, so a table stored as a few files with one row
-    group each would be parsed by a few tasks. When the scan is small
-    (fewer than two splits per core) and comes from fewer files than
-    cores, a round-robin repartition spreads it; that shuffle is bounded
-    by the small input. A large input already has more splits than cores
-    and gets no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= 2 * cores:
-        return df
-    if len(df.inputFiles()) < cores:
-        return df.repartition(cores)
-    return df
-
-
 def load_log_tables(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
-    """``(log_files, log_lines)`` of an input folder, lines spread over the cores."""
-    log_files = read_table(spark, input_dir, "log_files")
-    log_lines = spread(read_table(spark, input_dir, "log_lines"))
-    return log_files, log_lines
+    """``(log_files, log_lines)`` of an input folder."""
+    return read_table(spark, input_dir, "log_files"), read_table(spark, input_dir, "log_lines")

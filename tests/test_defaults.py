@@ -19,7 +19,7 @@ def test_default_values():
 
 def test_report_functions_use_the_defaults():
     def defaults(fn):
-        return {k: v.default for k, v in inspect.signature(fn).parameters.items() if v.default is not v.empty}
+        return {k: v.default for k, v in inspect.signature(fn).parameters.items() if v.default is not v.empty and k != "log_files"}
 
     assert defaults(P.level_counts_in_range) == {
         "start": D.START_TIME, "end": D.END_TIME, "message_pattern": D.MESSAGE_PATTERN, "line_pattern": D.LINE_PATTERN,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,9 +13,8 @@ from loglens.operators import records as R
 
 
 def test_sample_line_parses_into_five_fields(spark):
-    # made-up line: hyphenated thread, logger ending in "$", a message full of
-    # brackets, a comma, "$" and a backslash
-    message = "Kq[?Z:)R]w!]=P3&ss(,]T/:@5#M{@v<Dk$2?\\#HQ)pJ@e"
+    # made up for the test: a bracket, a comma, a "$" and a backslash in plain words
+    message = "moved [3 of 8], price $12 kept in C:\\tmp"
     line = f"07:41:12.305 [worker-pool-executor-3] DEBUG app.cache.Loader$ - {message}"
     rec = R.parse_logs(edge_lines_df(spark, [line])).first()
     assert rec.time_text == "07:41:12.305"
@@ -159,3 +160,26 @@ def test_time_range_orders_by_utf16_units(spark):
     df = spark.createDataFrame([("\ue000",), ("\U0001F600",), ("a",)], "time_text string")
     kept = [r.time_text for r in R.filter_time_range(df, "\U0001F600", "\uffff").collect()]
     assert sorted(kept) == sorted(["\ue000", "\U0001F600"])
+
+
+def test_lines_that_repeat_headers_are_rejected_quickly(spark):
+    # made up for the test: long lines that never complete a record
+    header = "10:00:00.000 [a] INFO b "
+    hard = [
+        "x - y " + header * 800,
+        header * 800 + "-",
+        header * 800 + "- m\u2028",
+        " [" * 9000 + " - x",
+        "] INFO x " * 2000 + " - x",
+    ]
+    start = time.monotonic()
+    assert R.parse_logs(edge_lines_df(spark, hard)).count() == 0
+    assert time.monotonic() - start < 20
+
+
+def test_message_patterns_that_take_in_their_end(spark):
+    lines = edge_lines_df(spark, [f"10:00:00.000 [t] INFO b - {m}" for m in ("Request", "Request 7", "other")])
+    records = R.parse_logs(lines)
+    assert R.filter_message(records, r"\QRequest").count() == 1
+    assert R.filter_message(records, "(?x)Request.* # all").count() == 2
+    assert R.filter_message(records, "Request #?.*").count() == 1
