@@ -31,40 +31,47 @@ class SortedProjections:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, directions: int = 160, misses: float = 0.02):
         self.ids, self.vectors = ids, vectors
+        self.longest = float(np.sqrt((vectors**2).sum(axis=1)).max())
         self.axes = np.random.default_rng(4).standard_normal((vectors.shape[1], directions))
         projected = (vectors @ self.axes).T
-        self.order = np.argsort(projected, axis=1).astype(np.int32)
+        self.order = np.argsort(projected, axis=1)
         self.sorted = np.take_along_axis(projected, self.order, axis=1)
         # a vector at the search radius lies in a window with this probability
         inside = math.erf(WIDTH / math.sqrt(2))
         spread = math.sqrt(directions * inside * (1 - inside))
         self.threshold = int(directions * inside - _normal_quantile(1 - misses) * spread)
 
+    def _distances(self, at: np.ndarray, query: np.ndarray) -> np.ndarray:
+        apart = self.vectors[at]
+        apart -= query
+        return np.sqrt(np.einsum("ij,ij->i", apart, apart))
+
     def nearest(self, query_id: int, query: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and distances of the ``count`` nearest vectors found, ties to the smaller id."""
-        at = query @ self.axes
-        low = np.array([np.searchsorted(row, x) for row, x in zip(self.sorted, at)])
-        high = low.copy()
+        size = float(np.linalg.norm(query))
+        steps = 1 + max(0, math.ceil(math.log(16 * (1 + self.longest / size), GROWTH)))
+        radii = size / 16 * GROWTH ** np.arange(steps)
+        edges = np.concatenate([-radii[::-1], [0.0], radii]) * WIDTH
+        # for each direction, where the windows of all radii begin and end in its sorted array
+        at = [np.searchsorted(row, x + edges).tolist() for row, x in zip(self.sorted, query @ self.axes)]
         hits = np.zeros(len(self.ids), np.int64)
         distance = np.full(len(self.ids), np.inf)
         seen = self.ids == query_id
         wanted = min(count, int((~seen).sum()))
-        radius = float(np.linalg.norm(query)) / 16
-        while wanted:
-            lower = [int(np.searchsorted(row, x - WIDTH * radius)) for row, x in zip(self.sorted, at)]
-            upper = [int(np.searchsorted(row, x + WIDTH * radius, side="right")) for row, x in zip(self.sorted, at)]
-            gained = [self.order[j, a:b] for j, (a, b) in enumerate(zip(lower, low))]
-            gained += [self.order[j, a:b] for j, (a, b) in enumerate(zip(high, upper))]
+        for step, radius in enumerate(radii if wanted else ()):
+            low, high = steps - step, steps + step
+            gained = [row[w[low - 1] : w[low]] for row, w in zip(self.order, at)]
+            gained += [row[w[high] : w[high + 1]] for row, w in zip(self.order, at)]
             hits += np.bincount(np.concatenate(gained), minlength=len(hits))
-            low, high = lower, upper
             new = np.flatnonzero((hits >= self.threshold) & ~seen)
             seen[new] = True
-            distance[new] = np.sqrt(((self.vectors[new] - query) ** 2).sum(axis=1))
-            if np.isfinite(distance).sum() >= wanted and np.partition(distance, wanted - 1)[wanted - 1] <= radius:
-                break
-            if seen.all():
+            distance[new] = self._distances(new, query)
+            if np.count_nonzero(distance <= radius) >= wanted:
                 break
-            radius *= GROWTH
+        else:
+            # windows of the last radius hold every vector that the count has not passed yet
+            rest = np.flatnonzero(~seen)
+            distance[rest] = self._distances(rest, query)
         found = np.flatnonzero(np.isfinite(distance))
         best = found[np.lexsort((self.ids[found], distance[found]))][:wanted]
         return self.ids[best], distance[best]
