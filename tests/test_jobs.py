@@ -57,15 +57,11 @@ def test_no_log_text_is_shuffled_when_the_listing_is_too_long_to_broadcast(spark
             (P.busiest_intervals, {"on_bad_time": "drop"}),
         ):
             found = report(**source, **more)
-            plan = found._jdf.queryExecution().executedPlan()
-            exchanges = [plan.toString().split("\n")[i + 1 :] for i, x in enumerate(plan.toString().split("\n")) if "Exchange" in x]
-            assert exchanges
-            for below in exchanges:
-                assert "Aggregate" in below[0] or "Filter" in below[0] or "Project" in below[0] or "Sort" in below[0] or "Scan" in below[0]
-            shuffled = [x for x in plan.toString().split("\n") if "Exchange hashpartitioning" in x]
-            assert shuffled and not any("line#" in x for x in shuffled)
-            sent = [below[0] for below in exchanges]
-            assert not any("Project" in x and "line#" in x for x in sent)
+            plan = found._jdf.queryExecution().executedPlan().toString().split("\n")
+            sent = [below for node, below in zip(plan, plan[1:]) if "Exchange" in node]
+            # a shuffle carries partial results or the listing
+            assert sent and all("Aggregate" in x or "line#" not in x for x in sent)
+            assert any("file_id" in x and "partial_" in x for x in sent)
             assert found.collect() == report(**plain, **more).collect()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
