@@ -113,3 +113,8 @@ def test_requests_answered_in_several_scans_give_the_same_rows(spark, small_dir)
     source = jobs.unlisted_lines_of(spark, small_dir)
     one, many = (Q.run_requests(requests=asked, requests_per_scan=n, **source).collect() for n in (64, 4))
     assert sorted(one) == sorted(many)
+
+
+def test_streams_read_a_table_stored_as_one_file(spark, small_dir):
+    found = live.stream_level_counts(spark, small_dir).collect()
+    assert found and found == jobs.level_counts(spark, small_dir).collect()
