@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from loglens.functions.patterns import INTERVAL_LEVEL, LEVELS, MESSAGE_PATTERN
 from loglens.operators import aggregates as A
+from loglens.operators import calendar as C
+from loglens.operators import messages as M
 from loglens.operators import records as R
+from loglens.operators import traces as T
 from loglens.plans import reports as P
 from loglens.plans import requests as Q
 from loglens.plans.workspace import input_key, materialize, run_id, state_path, work_path
@@ -271,6 +274,30 @@ def late_line_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     return A.late_line_counts(R.parse_logs(clean_lines(log_lines)), log_files).orderBy("file_id")
 
 
+def error_incidents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Stretches of calendar minutes with far more ERROR records than the hour before."""
+    log_files, log_lines = load_log_tables(spark, input_dir)
+    return C.error_incidents(R.parse_logs(clean_lines(log_lines)), log_files).orderBy("started_at")
+
+
+def message_templates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """All messages grouped by level and wording, with when each kind was first and last seen."""
+    log_files, log_lines = load_log_tables(spark, input_dir)
+    return M.message_templates(R.parse_logs(clean_lines(log_lines)), log_files)
+
+
+def slow_operations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Median, 95th percentile and maximum of the milliseconds stated in messages, per wording."""
+    log_files, log_lines = load_log_tables(spark, input_dir)
+    return M.slow_operations(R.parse_logs(clean_lines(log_lines)), log_files)
+
+
+def records_with_stack_traces(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Records followed by a stack trace or other continuation lines, with those lines and the root cause."""
+    log_files, log_lines = load_log_tables(spark, input_dir)
+    return T.records_with_stack_traces(clean_lines(log_lines), log_files)
+
+
 def run_all_reports(spark: SparkSession, input_dir: str) -> DataFrame:
     """All four reports from one reading of the input, each in its own folder."""
     reports = P.run_reports(
@@ -388,6 +415,19 @@ def run_requested_reports(spark: SparkSession, input_dir: str) -> DataFrame:
 # -- tables ------------------------------------------------------------------
 
 
+def records_by_day(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Write all records with their full date and time to a table divided by day; return the table.
+
+    The rows are gathered by day before the write, so a day has few files;
+    adaptive execution splits the days that are too large for one task.
+    """
+    log_files, log_lines = load_log_tables(spark, input_dir)
+    dated = C.date_records(R.parse_logs(clean_lines(log_lines)), log_files)
+    path = work_path(spark, "tables", "records_by_day", input_key(input_dir), run_id())
+    dated.hint("rebalance", "log_date").write.partitionBy("log_date").parquet(path)
+    return spark.read.schema(dated.schema).parquet(path).select(*dated.columns)
+
+
 def merge_records_table(spark: SparkSession, input_dir: str) -> DataFrame:
     """Merge the input's records into the records table kept for this input; return the table.
 
