@@ -14,6 +14,7 @@ chosen share of the discarded strings is expected to be keys.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,23 +31,40 @@ BASE64_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+
 KINDS = ("assign", "access", "hex", "random")
 MARK, STAND_IN = "\u0001", "\u0003"  # neither can be part of a match
 STEPS_PER_DECADE, LAST_STEP = 20, 400
+BLOCK = 1000  # characters
+
+
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` evaluated once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each entry, the sum or maximum of all entries up to it; none may be negative.
+
+    Each pass doubles how many entries every place covers, so an array takes a
+    logarithmic number of passes.
+    """
+
+    def widen(covered: Column, level: Column) -> Column:
+        moved = F.concat(F.array_repeat(F.lit(0), F.pow(F.lit(2), level).cast("int")), covered)
+        return F.zip_with(covered, F.slice(moved, 1, F.size(covered)), combine)
+
+    levels = F.sequence(F.lit(0), F.ceil(F.log2(F.size(values) + 1)).cast("int"))
+    return F.aggregate(levels, values, widen)
 
 
 def _matches(text: Column, pattern: str) -> Column:
     """``start`` and ``piece`` of each match, leftmost first, in code points."""
     parts = F.split(F.regexp_replace(F.translate(text, MARK, STAND_IN), pattern, f"{MARK}$0{MARK}"), MARK)
     none = F.array().cast("array<struct<start:int,piece:string>>")
-    begin = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), none.alias("found"))
-
-    def step(state: Column, part: Column) -> Column:
-        match = F.array(F.struct(state["at"].alias("start"), part.alias("piece")))
-        return F.struct(
-            (state["at"] + F.length(part)).alias("at"),
-            (~state["inside"]).alias("inside"),
-            F.when(state["inside"], F.concat(state["found"], match)).otherwise(state["found"]).alias("found"),
-        )
 
-    return F.when(F.size(parts) > 1, F.aggregate(parts, begin, step, lambda state: state["found"])).otherwise(none)
+    def placed(parts: Column) -> Column:
+        ends = _running(F.transform(parts, F.length), lambda a, b: a + b)
+        pieces = F.zip_with(parts, ends, lambda part, end: F.struct((end - F.length(part)).alias("start"), part.alias("piece")))
+        return F.when(F.size(parts) > 1, F.filter(pieces, lambda _, i: i % 2 == 1)).otherwise(none)
+
+    return _bind(parts, placed)
 
 
 def _span(kind: str, match: Column) -> Column:
@@ -188,15 +206,22 @@ def listed_spans(spans: Column) -> Column:
 
 def redact(text: Column, spans: Column, stand_in: str = "[SECRET]") -> Column:
     """``text`` with each stretch that spans cover replaced by ``stand_in``."""
-    none = F.array().cast("array<string>")
-    begin = F.struct(F.lit(0).alias("at"), none.alias("parts"))
-
-    def step(state: Column, span: Column) -> Column:
-        clear = F.array(F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.lit(stand_in))
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(span["start"] >= state["at"], F.concat(state["parts"], clear)).otherwise(state["parts"]).alias("parts"),
+
+    def cut(blocks: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / BLOCK).cast("int")
+        near = F.slice(blocks, first + 1, F.floor(end / BLOCK).cast("int") - first + 1)
+        return F.substring(F.array_join(near, ""), start - first * BLOCK + 1, end - start)
+
+    def masked(blocks: Column) -> Column:
+        covered = F.concat(F.array(F.lit(0)), _running(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b)))
+        parts = F.zip_with(
+            spans,
+            F.slice(covered, 1, F.size(spans)),
+            lambda s, at: F.when(s["start"] >= at, F.concat(cut(blocks, at, s["start"]), F.lit(stand_in))).otherwise(""),
         )
+        last = F.array_max(F.transform(spans, lambda s: s["end"]))
+        return F.concat(F.array_join(parts, ""), cut(blocks, last, F.length(text)))
 
-    rest = lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, begin, step, rest)).otherwise(text)
+    # blocks keep a cut from counting the characters of the whole text before it
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    return F.when(F.size(spans) > 0, _bind(blocks, masked)).otherwise(text)
