@@ -1,9 +1,9 @@
 """Secrets in whole texts: known patterns, and strings that pass for random.
 
 Besides assignments, access keys and long hexadecimal strings, the scan tests
-every long run of key characters that has both letters and digits. Its encoding
-is inferred from its characters, and three tests compare it with uniform draws
-from that alphabet: a chi-squared test of the character counts, a runs test of
+every long run of key characters that has both letters and digits. Its alphabet
+is inferred from the kinds of characters it has, and three tests compare it with
+uniform draws from that alphabet: a chi-squared test of the character counts, a runs test of
 the alphabet's two halves, and the correlation of neighbouring characters. The
 combined p-values go through false-discovery control within bands of length,
 as longer strings give the tests more power. A discovery is a string that is
@@ -25,9 +25,10 @@ ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 KEY_RUN = r"[A-Za-z0-9+/_-]{20,}"
+UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 HEX_DIGITS = "0123456789abcdef"
-BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
-BASE64_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/"
+BASE32_DIGITS = UPPER + "234567"
+CHARACTER_KINDS = {"[0-9]": "0123456789", "[A-Z]": UPPER, "[a-z]": UPPER.lower(), "[+/]": "+/"}
 KINDS = ("assign", "access", "hex", "random")
 MARK, STAND_IN = "\u0001", "\u0003"  # neither can be part of a match
 STEPS_PER_DECADE, LAST_STEP = 20, 400
@@ -88,10 +89,20 @@ def _occurrences(text: Column, part: str | Column, width: int = 1) -> Column:
 
 
 def _encoded(match: Column) -> Column:
-    """A key run's span, its characters in their inferred alphabet, and that alphabet."""
+    """A key run's span, its characters in their inferred alphabet, and that alphabet.
+
+    Hexadecimal and base32 digits are recognised in either case. Any other
+    alphabet is made of the kinds of characters that the run has.
+    """
     run = F.translate(match["piece"], "-_", "+/")
     is_hex = match["piece"].rlike("^([0-9a-f]+|[0-9A-F]+)$")
-    digits = F.when(is_hex, HEX_DIGITS).when(run.rlike("^[A-Z2-7]+$"), BASE32_DIGITS).otherwise(BASE64_DIGITS)
+    present = F.concat(*[F.when(run.rlike(kind), members).otherwise("") for kind, members in CHARACTER_KINDS.items()])
+    digits = (
+        F.when(is_hex, HEX_DIGITS)
+        .when(run.rlike("^[A-Z2-7]+$"), BASE32_DIGITS)
+        .when(run.rlike("^[a-z2-7]+$"), BASE32_DIGITS.lower())
+        .otherwise(present)
+    )
     return F.struct(_span("random", match).alias("span"), F.when(is_hex, F.lower(run)).otherwise(run).alias("run"), digits.alias("digits"))
 
 
