@@ -4,6 +4,7 @@ Calls and results are joined on their identifier. A call may name another one
 that it waits for; its position is the number of calls that must come before
 it. Positions follow from pointer doubling: each round doubles how far back
 every call looks, so the longest chain takes a logarithmic number of joins.
+Identifiers may be missing or shared: every different call and result stays.
 Arguments are checked against the schema of their tool, and each linked call
 becomes one line of canonical JSON: sorted keys, no white space.
 """
@@ -17,27 +18,70 @@ from loglens.plans.workspace import materialize
 
 
 def call_positions(calls: DataFrame) -> DataFrame:
-    """``call_id, position`` for ``calls (call_id, after)``, whose ids are distinct.
+    """``call_id, position`` for each identifier of ``calls (call_id, after)``, none of them null.
 
     ``after`` names the call waited for, or is null or unknown. Calls that wait
-    for each other in a circle, or for a call of one, have a null position.
+    for each other in a circle, or for a call of one, have a null position. An
+    identifier whose calls wait for different ones has the last of their
+    positions; the search takes one more round for each such identifier that a
+    chain passes.
     """
-    known = calls.select(F.col("call_id").alias("known"))
-    steps = calls.join(known, F.col("after") == F.col("known"), "left").select(
-        "call_id", F.col("known").alias("up"), F.when(F.col("known").isNotNull(), 1).otherwise(0).cast("long").alias("position")
+    known = calls.select(F.col("call_id").alias("known")).distinct()
+    waits = calls.select("call_id", "after").distinct().join(known, F.col("after") == F.col("known"), "left")
+    waits = materialize(waits.select("call_id", F.col("known").alias("up")), "call-waits")
+    ways = waits.groupBy("call_id").agg(F.count("up").alias("ways"), F.min("up").alias("up"))
+    onward = F.when(F.col("ways") == 1, F.col("up"))
+    steps = ways.select(
+        "call_id", onward.alias("up"), F.coalesce(onward, "call_id").alias("end"), (F.col("ways") == 1).cast("long").alias("position"), "ways"
     )
     steps = materialize(steps, "call-steps")
+    forks = steps.where("ways > 1").select(F.col("call_id").alias("fork"))
     reach, total = 1, steps.count()
     while reach <= total and not steps.where("up is not null").isEmpty():
-        above = steps.select(F.col("call_id").alias("of"), F.col("up").alias("next"), F.col("position").alias("more"))
+        above = steps.select(
+            F.col("call_id").alias("of"), F.col("up").alias("next"), F.col("end").alias("last"), F.col("position").alias("more")
+        )
         steps = materialize(
             steps.join(above, F.col("up") == F.col("of"), "left").select(
-                "call_id", F.col("next").alias("up"), (F.col("position") + F.coalesce("more", F.lit(0))).alias("position")
+                "call_id",
+                F.col("next").alias("up"),
+                F.coalesce("last", "end").alias("end"),
+                (F.col("position") + F.coalesce("more", F.lit(0))).alias("position"),
             ),
             "call-steps",
         )
         reach *= 2
-    return steps.select("call_id", F.when(F.col("up").isNull(), F.col("position")).alias("position"))
+    placed = steps.select("call_id", "end", F.when(F.col("up").isNull(), F.col("position")).alias("position"))
+    if forks.isEmpty():
+        return placed.select("call_id", "position")
+    return _past_forks(placed, forks, waits)
+
+
+def _past_forks(placed: DataFrame, forks: DataFrame, waits: DataFrame) -> DataFrame:
+    """``call_id, position`` for ``placed (call_id, end, position)``, whose positions count from ``end``.
+
+    An ``end`` among ``forks`` waits for several others, by ``waits``. It gets
+    its place once all of them have theirs.
+    """
+    ends = placed.join(forks, F.col("end") == F.col("fork"), "left").select(F.col("call_id").alias("of"), "position", F.col("fork").alias("next"))
+    ways = materialize(waits.join(forks, F.col("call_id") == F.col("fork"), "left_semi").join(ends, F.col("up") == F.col("of")), "call-forks")
+    places, before = None, 0
+    while True:
+        found = ways.withColumn("start", F.when(F.col("next").isNull(), 0).cast("long"))
+        if places is not None:
+            found = ways.join(places, F.col("next") == F.col("placed"), "left").withColumn(
+                "start", F.when(F.col("next").isNull(), 0).otherwise(F.col("place"))
+            )
+        place = F.col("position") + 1 + F.col("start")
+        found = found.groupBy(F.col("call_id").alias("placed")).agg(F.max(place).alias("place"), F.every(place.isNotNull()).alias("ready"))
+        places = materialize(found.where("ready").drop("ready"), "call-places")
+        after = places.count()
+        if after == before:
+            break
+        before = after
+    ends = ends.join(places, F.col("next") == F.col("placed"), "left")
+    start = F.when(F.col("next").isNull(), 0).otherwise(F.col("place"))
+    return ends.select(F.col("of").alias("call_id"), (F.col("position") + start).alias("position"))
 
 
 def _json_kind(value: Column) -> Column:
@@ -79,49 +123,68 @@ def argument_problems(arguments: Column, fields: Column) -> Column:
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
-    """``call_id, position, name, valid, problems, n_calls, n_results, message`` for every identifier.
+    """``call_id, position, name, valid, problems, n_calls, n_results, message`` for every call and every result left over.
 
     ``calls`` has ``call_id, name, arguments, after``; ``results`` has
     ``call_id, content``; ``schemas`` has ``name, field, kind, required``, with
     a null field for a tool without arguments. Other columns are ignored.
 
-    An identifier that several calls or results carry is linked once, with the
-    smallest of them, and counted; that is also what happens to rows without
-    an identifier, which are never linked with each other. Results without a
-    call and calls without a result are kept, with a problem each. ``valid``
-    means no problems.
+    Only equal rows are folded. Each different call has a row with ``n_calls``,
+    how often it is listed, and ``n_results``, how many results its identifier
+    has; its message holds the smallest of them. Every other result has a row
+    without a name, with ``n_results`` saying how often it is listed. Rows
+    without an identifier are never linked. Different calls that share an
+    identifier have the same result and a problem each, as do calls without a
+    result and results without a call. ``valid`` means no problems.
     """
-    asked = calls.groupBy("call_id").agg(F.min(F.struct("name", "arguments", "after")).alias("call"), F.count("*").alias("n_calls"))
-    asked = materialize(asked.select("call_id", "call.*", "n_calls"), "calls")
-    answered = results.groupBy(F.col("call_id").alias("result_id")).agg(F.min("content").alias("content"), F.count("*").alias("n_results"))
+    asked = materialize(calls.groupBy("call_id", "name", "arguments", "after").agg(F.count("*").alias("n_calls")), "calls")
+    given = materialize(results.groupBy(F.col("call_id").alias("result_id"), "content").agg(F.count("*").alias("n_listed")), "results")
     tools = schemas.groupBy(F.col("name").alias("tool")).agg(
         F.array_sort(F.collect_list(F.when(F.col("field").isNotNull(), F.struct("field", "kind", "required")))).alias("fields")
     )
-    positions = call_positions(asked.where("call_id is not null").select("call_id", "after")).withColumnRenamed("call_id", "placed")
+    named = asked.where("call_id is not null")
+    positions = call_positions(named.select("call_id", "after")).select(F.col("call_id").alias("before"), F.col("position").alias("place"))
+    sharing = named.groupBy(F.col("call_id").alias("id")).agg(F.count("*").alias("n_different"))
+    answers = given.groupBy("result_id").agg(F.min("content").alias("result"), F.sum("n_listed").alias("n_results"))
+    known = materialize(sharing.join(answers, F.col("id") == F.col("result_id"), "left").drop("result_id"), "call-results")
+
+    none = F.array().cast("array<string>")
+    position = F.when(F.col("before").isNull(), 0).otherwise(F.col("place") + 1).cast("long")
+    problems = F.concat(
+        argument_problems(F.col("arguments"), F.col("fields")),
+        F.when(F.col("n_results").isNull(), F.array(F.lit("no result"))).otherwise(none),
+        F.when(F.col("call_id").isNull(), F.array(F.lit("no identifier"))).otherwise(none),
+        F.when(position.isNull(), F.array(F.lit("waits in a circle"))).otherwise(none),
+        F.when(F.col("n_different") > 1, F.array(F.lit("shares its identifier"))).otherwise(none),
+    )
     linked = (
-        asked.join(positions, F.col("call_id") == F.col("placed"), "left")
+        asked.join(known, F.col("call_id") == F.col("id"), "left")
+        .join(positions, F.col("after") == F.col("before"), "left")
         .join(tools, F.col("name") == F.col("tool"), "left")
-        .join(answered, F.col("call_id") == F.col("result_id"), "full_outer")
-    )
-    is_call, is_result = F.col("n_calls").isNotNull(), F.col("n_results").isNotNull()
-    call_id = F.coalesce("call_id", "result_id")
-    problems = F.concat(
-        F.when(is_call, argument_problems(F.col("arguments"), F.col("fields"))).otherwise(F.array(F.lit("no call"))),
-        F.when(~is_result, F.array(F.lit("no result"))).otherwise(F.array().cast("array<string>")),
-        F.when(call_id.isNull(), F.array(F.lit("no identifier")))
-        .when(is_call & F.col("position").isNull(), F.array(F.lit("waits in a circle")))
-        .otherwise(F.array().cast("array<string>")),
+        .select("call_id", position.alias("position"), "name", "arguments", "result", problems.alias("problems"), "n_calls", "n_results")
     )
-    message = F.struct(
-        F.try_parse_json("arguments").alias("arguments"), call_id.alias("call_id"), "name", F.col("content").alias("result")
+    left_over = given.join(known, F.col("result_id") == F.col("id"), "left").where("id is null or not content <=> result")
+    left_over = left_over.select(
+        F.col("result_id").alias("call_id"),
+        F.lit(None).cast("long").alias("position"),
+        F.lit(None).cast("string").alias("name"),
+        F.lit(None).cast("string").alias("arguments"),
+        F.col("content").alias("result"),
+        F.when(F.col("id").isNotNull(), F.array(F.lit("further result")))
+        .when(F.col("result_id").isNull(), F.array(F.lit("no call"), F.lit("no identifier")))
+        .otherwise(F.array(F.lit("no call")))
+        .alias("problems"),
+        F.lit(0).cast("long").alias("n_calls"),
+        F.col("n_listed").alias("n_results"),
     )
-    return linked.select(
-        call_id.alias("call_id"),
+    message = F.struct(F.try_parse_json("arguments").alias("arguments"), "call_id", "name", "result")
+    return left_over.unionByName(linked).select(
+        "call_id",
         "position",
         "name",
-        (F.size(problems) == 0).alias("valid"),
-        problems.alias("problems"),
-        F.coalesce("n_calls", F.lit(0)).alias("n_calls"),
+        (F.size("problems") == 0).alias("valid"),
+        "problems",
+        "n_calls",
         F.coalesce("n_results", F.lit(0)).alias("n_results"),
         F.to_json(message).alias("message"),
     )
