@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def smallest_reachable(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``node, component_id`` for ``nodes (node long, least_id)``: the smallest ``least_id`` that ``edges`` reach.
+    """``node, root, component_id`` for ``nodes (node long, least_id)``: the smallest node and ``least_id`` that ``edges`` reach.
 
     Nodes without edges are components of their own.
     """
@@ -45,4 +45,4 @@ def smallest_reachable(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
     grouped = materialize(grouped, "groups")
     least = grouped.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    return grouped.join(least, "root").select("node", "component_id")
+    return grouped.join(least, "root").select("node", "root", "component_id")

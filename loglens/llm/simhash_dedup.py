@@ -83,31 +83,33 @@ def close_fingerprints(distinct: DataFrame, max_bits: int = 2, pivots: int = 12)
 def group_near_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 2
 ) -> DataFrame:
-    """``doc_id, fingerprint, component_id, text_hash`` for every row of ``docs``.
+    """``doc_id, fingerprint, component_id, text_hash, root`` for every row of ``docs``.
 
     Documents link when their fingerprints differ in at most ``max_bits``
     bits; ``component_id`` is the smallest id reachable by links. Texts
     without words have fingerprint zero and link like any others. Rows with a
     null id get the component of their text, or null if no row in it has an
-    id. Other columns are ignored.
+    id. ``root``, the smallest fingerprint reachable, tells such groups apart.
+    Other columns are ignored.
     """
     marks = materialize(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
     distinct = marks.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("least_id"))
     links = close_fingerprints(distinct.select(F.col("node").alias("fingerprint")), max_bits)
     groups = smallest_reachable(distinct, links)
     return marks.join(groups, F.col("fingerprint") == F.col("node")).select(
-        "doc_id", "fingerprint", "component_id", "text_hash"
+        "doc_id", "fingerprint", "component_id", "text_hash", "root"
     )
 
 
 def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` with the smallest id of their group of near copies.
+    """One row of ``docs`` for each group of near copies: the one with the smallest id.
 
-    A row that is listed more than once stays once. Rows without an id stay if
-    no row of their group has one, equal texts among them once.
+    Among different texts with that id, or in a group without ids, the text
+    with the smallest hash stays.
     """
-    groups = group_near_copies(docs, id_col, text_col).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    order = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_hash")
+    groups = group_near_copies(docs, id_col, text_col).groupBy("root").agg(F.min(order).alias("least"))
     known = lambda column: F.coalesce(F.col(column).cast("long"), F.lit(-(2**63))).alias("id")
-    least = groups.select(known("doc_id"), F.col("text_hash").alias("hash"))
+    least = groups.select(known("least.doc_id"), F.col("least.text_hash").alias("hash"))
     rows = docs.select(F.struct("*").alias("row"), known(id_col), F.xxhash64(text_col).alias("hash"))
     return rows.join(least, ["id", "hash"], "left_semi").dropDuplicates(["id", "hash"]).select("row.*")
