@@ -16,7 +16,9 @@ from loglens.llm.packing import pack_documents
 from loglens.llm.secret_scan import listed_spans, scan_secrets
 from loglens.llm.simhash_dedup import group_near_copies
 from loglens.llm.substring_dedup import remove_repeated_passages
+from loglens.llm.token_alignment import align_tokens
 from loglens.llm.token_counts import count_tokens
+from loglens.llm.whitening import whiten_vectors
 from loglens.sources.tables import read_table
 
 
@@ -82,3 +84,13 @@ def near_copies(spark: SparkSession, input_dir: str) -> DataFrame:
     groups = group_near_copies(read_table(spark, input_dir, "documents"))
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def whitened_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The first sixteen whitened components of every vector."""
+    return whiten_vectors(read_table(spark, input_dir, "embeddings"))
+
+
+def aligned_tokens(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies match in each document."""
+    return align_tokens(read_table(spark, input_dir, "documents"))
