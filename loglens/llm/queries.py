@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.llm.block_labeller import extract_main_text
 from loglens.llm.collision_search import nearest_neighbours
 from loglens.llm.embedding_dedup import group_near_vectors
 from loglens.llm.line_quality import held_out, score_quality, train_quality
@@ -86,6 +87,11 @@ def near_copies(spark: SparkSession, input_dir: str) -> DataFrame:
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
+def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The main text of each page, and its length in characters."""
+    return extract_main_text(read_table(spark, input_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def whitened_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
     """The first sixteen whitened components of every vector."""
     return whiten_vectors(read_table(spark, input_dir, "embeddings"))
