@@ -132,11 +132,6 @@ def mix_documents(
     return mixed.select("doc_id", "size", "source", "source_size", "weight", "target", "taken")
 
 
-def first_words(text: Column, count: Column) -> Column:
-    """The beginning of ``text`` with its first ``count`` words."""
-    return F.array_join(F.slice(F.split(text, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"), 1, count.cast("int")), "")
-
-
 def resample_documents(
     docs: DataFrame,
     weights: tuple[float, ...] = (5, 2, 1),
@@ -147,14 +142,13 @@ def resample_documents(
 ) -> DataFrame:
     """The mix itself, with the columns of ``docs``.
 
-    A document occurs as often as the mix takes it whole, and once more with
-    its first words where a part of it is taken. Documents of which nothing is
-    taken are left out.
+    Documents occur as often as the mix takes them, and always whole: the one
+    at its source's threshold stays if that comes nearer to the target than
+    leaving it out. Rows with equal ids and texts are taken alike. Documents
+    without words, or of which nothing is taken, are left out.
     """
     rows = _sized(docs, F.struct("*"), id_col, text_col, source_col)
-    mixed = _mixed(rows, materialize(rows.drop("row"), "sizes"), weights, max_repeats).where("taken > 0")
-    size, taken = F.col("size"), F.col("taken")
-    copies = mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(taken / size).cast("int"))))
-    text = F.col("row")[text_col]
-    text = F.when(F.col("copy") * size <= taken, text).otherwise(first_words(text, taken % size))
-    return copies.select(*[(text if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])
+    mixed = _mixed(rows, materialize(rows.drop("row"), "sizes"), weights, max_repeats).where("size > 0")
+    once_more = (hash_prefix() < F.col("edge")) | ((hash_prefix() == F.col("edge")) & (2 * F.col("need") >= F.col("held")))
+    times = F.col("repeats") + F.coalesce(once_more, F.lit(False)).cast("long")
+    return mixed.select("row", F.explode(F.array_repeat(F.lit(0), times.cast("int")))).select("row.*")

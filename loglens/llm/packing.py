@@ -2,8 +2,8 @@
 
 Documents longer than a sequence are cut into full pieces and one shorter
 first piece. Every round deals the open pieces out to tasks of bounded size,
-each of which packs its share best-fit, longest first. Nearly full bins are
-done; the others return in the next round as items of their own, so that what
+each of which packs its share best-fit, longest first. Bins that are nearly full,
+or that no open bin fits into, are done; the others return in the next round as items of their own, so that what
 is left is merged by ever fewer tasks until one task has seen all that can
 still be joined.
 """
@@ -90,8 +90,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, full: float = 0.995, it
     """``pieces`` with ``sequence_id`` and ``offset``; no sequence is longer than ``capacity``.
 
     ``pieces`` needs ``length``, from 1 to ``capacity``; its other columns are
-    kept. Rounds end when one task has packed every open bin, or when a round
-    over several tasks joined less than a hundredth of them.
+    kept. A bin is done once it is ``full`` or has no room for the smallest open
+    one. The others go on to the next round, until one task has packed them all.
     """
 
     def pack(level: int):
@@ -125,11 +125,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, full: float = 0.995, it
             ),
             "pieces",
         )
-        last = placed.select("next").distinct().count()
-        ends = parts == 1 or last > 0.99 * left
-        finished = F.lit(True) if ends else F.col("fill") >= full * capacity
+        least = placed.agg(F.min("fill")).first()[0]
+        finished = F.lit(parts == 1) | (F.col("fill") >= full * capacity) | (F.col("fill") > capacity - least)
         done = done.unionByName(members.where(finished).select(*pieces.columns, F.col("unit").alias("sequence_id"), "offset"))
-        if ends:
+        if parts == 1:
             break
         open_units = placed.where(~finished).select(F.col("next").alias("unit"), F.col("fill").alias("length")).distinct()
         members, left, level = members.where(~finished).drop("fill"), open_units.count(), level + 1
