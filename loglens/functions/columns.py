@@ -133,3 +133,13 @@ def offset_minutes_column(c: str | Column) -> Column:
         is_whole_minute_clock(c),
         F.substring(c, 1, 2).cast("int") * 60 + F.substring(c, 4, 2).cast("int"),
     )
+
+
+def micros(at: Column) -> Column:
+    """Microseconds from 1970 to a ``timestamp_ntz``."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), at)
+
+
+def moment(since_1970: Column) -> Column:
+    """The ``timestamp_ntz`` that :func:`micros` counts to."""
+    return F.timestamp_add("MICROSECOND", since_1970, F.lit("1970-01-01").cast("timestamp_ntz"))

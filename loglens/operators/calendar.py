@@ -41,6 +41,18 @@ def date_records(records: DataFrame, log_files: DataFrame) -> DataFrame:
     return dated.select(*records.columns, "log_date", logged_at(F.col("log_date"), F.col("time_text")).alias("logged_at"))
 
 
+def host_events(records: DataFrame, log_files: DataFrame) -> DataFrame:
+    """``records`` that have a full time and a known host, with ``host`` and ``logged_at`` for ``time_text``.
+
+    Repeated positions count once. They are found by a shuffle, so select the
+    columns of ``records`` that are needed beforehand.
+    """
+    dated = records.join(file_dates(log_files).where("host is not null"), "file_id")
+    others = [c for c in records.columns if c != "time_text"]
+    timed = dated.select(*others, "host", logged_at(F.col("log_date"), F.col("time_text")).alias("logged_at"))
+    return timed.where("logged_at is not null").dropDuplicates(["file_id", "byte_offset"])
+
+
 def error_incidents(
     records: DataFrame,
     log_files: DataFrame,

@@ -20,6 +20,9 @@ from loglens.operators import calendar as C
 from loglens.operators import messages as M
 from loglens.operators import records as R
 from loglens.operators import traces as T
+from loglens.operators import users as U
+from loglens.operators.error_rates import error_rate_shifts as _error_rate_shifts
+from loglens.operators.precursors import warnings_before_errors as _warnings_before_errors
 from loglens.plans import reports as P
 from loglens.plans import requests as Q
 from loglens.plans.workspace import input_key, materialize, run_id, state_path, work_path
@@ -32,6 +35,7 @@ from loglens.sources.report_files import (
     read_report_lines,
     write_report,
 )
+from loglens.sources.report_history import current_run, finish_run, read_daily_runs, save_daily_runs
 from loglens.sources.records_table import merge_records, read_records_table
 from loglens.sources.tables import load_log_tables, read_table
 
@@ -43,6 +47,16 @@ def _output(spark: SparkSession, job: str, input_dir: str) -> str:
     return work_path(spark, "reports", job, input_key(input_dir), run_id())
 
 
+def _finish(spark: SparkSession, output: str) -> None:
+    """Make this run's output the current report of its job."""
+    finish_run(spark, *output.rsplit("/", 1))
+
+
+def current_report(spark: SparkSession, job: str, input_dir: str) -> str | None:
+    """The folder that the newest finished run of ``job`` on ``input_dir`` wrote, with one subfolder for each report."""
+    return current_run(spark, work_path(spark, "reports", job, input_key(input_dir)))
+
+
 def _inputs(input_dir: str) -> list[str]:
     return [input_dir]
 
@@ -55,6 +69,7 @@ def _written(report: DataFrame, path: str, input_dir: str) -> DataFrame:
     """
     spark = report.sparkSession
     write_report(report, path, inputs=_inputs(input_dir))
+    _finish(spark, path.rsplit("/", 1)[0])
     value = report.columns[1]
     written = spark.read.schema(f"level string, {value} bigint").csv(path)
     return A.order_by_level(written)
@@ -63,6 +78,7 @@ def _written(report: DataFrame, path: str, input_dir: str) -> DataFrame:
 def _written_ranking(ranked: DataFrame, path: str, input_dir: str) -> DataFrame:
     """Write a ranked interval report and return its ranking read back from the written file."""
     write_report(ranked.select("interval_label", "n"), path, inputs=_inputs(input_dir))
+    _finish(ranked.sparkSession, path.rsplit("/", 1)[0])
     return A.rank_intervals(read_interval_counts(ranked.sparkSession, path))
 
 
@@ -298,29 +314,60 @@ def records_with_stack_traces(spark: SparkSession, input_dir: str) -> DataFrame:
     return T.records_with_stack_traces(clean_lines(log_lines), log_files)
 
 
+def warnings_before_errors(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Which wordings of warnings precede which wordings of errors on the same host by at most a minute."""
+    log_files, log_lines = load_log_tables(spark, input_dir)
+    records = R.parse_logs(clean_lines(log_lines)).where(F.col("level").isin("WARN", "ERROR"))
+    kinds = records.select("file_id", "byte_offset", "time_text", "level", M.message_template(F.col("message")).alias("kind"))
+    return _warnings_before_errors(C.host_events(kinds, log_files))
+
+
+def error_rate_shifts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each host's history, cut into periods of steady error rate."""
+    log_files, log_lines = load_log_tables(spark, input_dir)
+    records = R.parse_logs(clean_lines(log_lines)).select("file_id", "byte_offset", "time_text", "level")
+    return _error_rate_shifts(C.host_events(records, log_files))
+
+
+def active_users(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Estimated daily, weekly and monthly active users, from summaries of each day kept as a table."""
+    log_files, log_lines = load_log_tables(spark, input_dir)
+    path = work_path(spark, "tables", "daily_users", input_key(input_dir), run_id())
+    U.daily_user_sketches(R.parse_logs(clean_lines(log_lines)), log_files).write.parquet(path)
+    return U.active_users(spark.read.parquet(path)).orderBy("log_date")
+
+
 def run_all_reports(spark: SparkSession, input_dir: str) -> DataFrame:
     """All four reports from one reading of the input, each in its own folder."""
-    reports = P.run_reports(
-        **unlisted_lines_of(spark, input_dir),
-        names="All",
-        output_dir=_output(spark, "run_all_reports", input_dir),
-        inputs=_inputs(input_dir),
-    )
+    out = _output(spark, "run_all_reports", input_dir)
+    reports = P.run_reports(**unlisted_lines_of(spark, input_dir), names="All", output_dir=out, inputs=_inputs(input_dir))
+    _finish(spark, out)
     return P.report_rows(reports)
 
 
+def daily_report_runs(spark: SparkSession, input_dir: str) -> DataFrame:
+    """All four reports as of each day on which files changed; the newest day's are the current ones."""
+    log_files, log_lines = load_log_tables(spark, input_dir)
+    rows, days = P.reports_by_day(clean_lines(log_lines), log_files)
+    store = _output(spark, "daily_report_runs", input_dir)
+    save_daily_runs(rows, days, store)
+    return read_daily_runs(spark, store).select("run_date", *P.REPORT_COLUMNS, "current")
+
+
 def write_level_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Write the level counts as a report folder and return the data file's numbered lines."""
-    path = _output(spark, "write_level_report", input_dir) + "/MR3"
-    write_report(P.level_counts(**unlisted_lines_of(spark, input_dir)), path, inputs=_inputs(input_dir))
+    out = _output(spark, "write_level_report", input_dir)
+    path = write_report(P.level_counts(**unlisted_lines_of(spark, input_dir)), out + "/MR3", inputs=_inputs(input_dir))
+    _finish(spark, out)
     return read_report_lines(spark, path)
 
 
 def write_busiest_intervals_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Write the interval ranking as a report folder and return the data file's numbered lines."""
-    path = _output(spark, "write_busiest_intervals_report", input_dir) + "/MR2"
+    out = _output(spark, "write_busiest_intervals_report", input_dir)
     ranked = P.busiest_intervals(**unlisted_lines_of(spark, input_dir), on_bad_time="drop")
-    write_report(ranked.select("interval_label", "n"), path, inputs=_inputs(input_dir))
+    path = write_report(ranked.select("interval_label", "n"), out + "/MR2", inputs=_inputs(input_dir))
+    _finish(spark, out)
     return read_report_lines(spark, path)
 
 
