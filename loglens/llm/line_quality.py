@@ -34,8 +34,12 @@ _CLASSES = {
 }
 
 
-def line_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Features of each line, the first line of each text (and the number of lines), and the lines' lengths in bytes.
+# A text with very many lines, or very long ones, is measured in slices of about this size.
+SLICE_LINES, SLICE_BYTES = 1 << 15, 1 << 21
+
+
+def line_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each line, and the first line of each text (and the number of lines).
 
     An empty text has one empty line.
     """
@@ -45,11 +49,15 @@ def line_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     starts = np.concatenate([offsets[:-1], breaks + 1])
     order = np.lexsort((starts, owner))
     owner, starts = owner[order], starts[order]
+    firsts = np.searchsorted(owner, np.arange(texts + 1))
     ends = np.append(starts[1:] - 1, len(data))
-    last = np.append(owner[1:] != owner[:-1], True)
-    ends[last] = offsets[1:]
-    size = (ends - starts).astype(np.int64)
+    ends[firsts[1:] - 1] = offsets[1:]
+    return starts, ends, firsts
 
+
+def _measures(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """What each line shows by itself."""
+    size = (ends - starts).astype(np.int64)
     counts = {}
     for name, members in _CLASSES.items():
         sums = np.zeros(len(data) + 1, np.int64)
@@ -63,7 +71,7 @@ def line_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
         repeated += np.bincount(line[back:][same], minlength=len(starts))
 
     length, letters, some = np.maximum(size, 1), np.maximum(counts["lower"] + counts["upper"] + counts["high"], 1), np.maximum(number, 1)
-    own = np.stack(
+    return np.stack(
         [
             counts["lower"] / length,
             counts["upper"] / letters,
@@ -79,45 +87,85 @@ def line_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
         ],
         axis=1,
     )
-    before, after = np.zeros_like(own), np.zeros_like(own)
-    joined = ~last[:-1]
-    before[1:][joined], after[:-1][joined] = own[:-1][joined], own[1:][joined]
-    return np.hstack([own, before, after]), np.searchsorted(owner, np.arange(texts + 1)), size
+
+
+def feature_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The first line of each slice and the features of its lines: their own and those of both neighbours in their text."""
+    begins = np.zeros(len(starts) + 1, bool)
+    begins[firsts] = True
+    low = 0
+    while low < len(starts):
+        high = min(low + SLICE_LINES, max(low + 1, int(np.searchsorted(ends, starts[low] + SLICE_BYTES))), len(starts))
+        a, b = max(0, low - 1), min(len(starts), high + 1)
+        own = _measures(data[starts[a] : ends[b - 1]], starts[a:b] - starts[a], ends[a:b] - starts[a])
+        before, after = np.zeros_like(own), np.zeros_like(own)
+        joined = ~begins[a + 1 : b]
+        before[1:][joined], after[:-1][joined] = own[:-1][joined], own[1:][joined]
+        yield low, np.hstack([own, before, after])[low - a : high - a]
+        low = high
+
+
+def line_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features of each line, the first line of each text (and the number of lines), and the lines' lengths in bytes."""
+    starts, ends, firsts = line_places(data, offsets)
+    return np.vstack([features for _, features in feature_slices(data, starts, ends, firsts)]), firsts, ends - starts
+
+
+def _running(local: np.ndarray, step: np.ndarray, begins: np.ndarray, longest: int) -> np.ndarray:
+    """What each line's two states weigh by the lines of its text up to it, their sum being 1.
+
+    A line is a matrix from the states before it to its own, and the first line
+    of a text is one that forgets the state before it. Products of neighbouring
+    matrices double their reach in every round, so the number of rounds is the
+    logarithm of the longest text's lines. Slices of lines take the weights of
+    the line before them.
+    """
+    weights = np.empty_like(local)
+    for low in range(0, local.shape[1], SLICE_LINES):
+        part = local[:, low : low + SLICE_LINES]
+        steps = step[:, :, None] * part[None]
+        if low:
+            steps[:, :, 0] = weights[:, low - 1] @ step * part[:, 0]
+        inside = begins[(begins >= low) & (begins < low + SLICE_LINES)] - low
+        steps[:, :, inside] = part[None, :, inside]
+        reach = 1
+        while reach < min(longest, part.shape[1]):
+            left, right = steps[:, :, :-reach], steps[:, :, reach:]
+            made = left[:, :1] * right[None, 0] + left[:, 1:] * right[None, 1]
+            made /= made.sum(axis=(0, 1))
+            steps = np.concatenate([steps[:, :, :reach], made], axis=2)
+            reach *= 2
+        weight = steps.sum(axis=0)
+        weights[:, low : low + SLICE_LINES] = weight / weight.sum(axis=0)
+    return weights
 
 
 def _chain(evidence: np.ndarray, firsts: np.ndarray, tie: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each line's probability of being good, its probability of agreeing with the next line, and each text's log normaliser.
 
-    ``evidence`` is the score of "good" over "bad"; all texts advance together, line by line.
+    ``evidence`` is the score of "good" over "bad".
     """
-    counts = np.diff(firsts)
-    order = np.argsort(-counts, kind="stable")
-    begins, counts = firsts[:-1][order], counts[order]
-    longest = int(counts[0]) if len(counts) else 0
-    active = np.searchsorted(-counts, -np.arange(longest), side="left")
-    good = 1 / (1 + np.exp(-np.clip(evidence, -500, 500)))
-    local = np.stack([1 - good, good], axis=1)
-    scale = np.logaddexp(0, evidence)  # taken out of both states' potentials
+    longest = int(np.diff(firsts).max(initial=0))
+    clipped = np.clip(evidence, -500, 500)
+    local = np.stack([1 / (1 + np.exp(clipped)), 1 / (1 + np.exp(-clipped))])
     stay = 1 / (1 + np.exp(-tie))
     step = np.array([[stay, 1 - stay], [1 - stay, stay]])
-    forward, backward = np.empty_like(local), np.ones_like(local)
-    norm = np.empty(len(local))
-    for t in range(longest):
-        at = begins[: active[t]] + t
-        values = local[at] * (forward[at - 1] @ step if t else 1.0)
-        norm[at] = values.sum(axis=1)
-        forward[at] = values / norm[at, None]
-    for t in range(longest - 2, -1, -1):
-        at = begins[: active[t + 1]] + t
-        backward[at] = (local[at + 1] * backward[at + 1]) @ step / norm[at + 1, None]
-    agree = np.zeros(len(local))
-    inner = np.ones(len(local), bool)
+    forward = _running(local, step, firsts[:-1], longest)
+    # from the other end the same holds, as the tie works both ways
+    backward = _running(local[:, ::-1], step, len(evidence) - firsts[1:], longest)[:, ::-1]
+    before = np.ones_like(local)
+    before[:, 1:] = step @ forward[:, :-1]
+    before[:, firsts[:-1]] = 1
+    good = before * backward
+    good = good[1] / good.sum(axis=0)
+    agree = np.zeros(len(evidence))
+    inner = np.ones(len(evidence), bool)
     inner[firsts[1:] - 1] = False
     at = np.flatnonzero(inner)
-    agree[at] = (forward[at] * local[at + 1] * backward[at + 1]).sum(axis=1) * stay / norm[at + 1]
-    total = np.log(norm) + scale
+    agree[at] = stay * (forward[:, at] * backward[:, at + 1]).sum(axis=0) / (before[:, at + 1] * backward[:, at + 1]).sum(axis=0)
+    total = np.log((local * before).sum(axis=0)) + np.logaddexp(0, evidence)
     total[at] += np.logaddexp(0, tie)
-    return (forward * backward)[:, 1], agree, np.add.reduceat(total, firsts[:-1]) if len(firsts) > 1 else total
+    return good, agree, np.add.reduceat(total, firsts[:-1]) if len(firsts) > 1 else total
 
 
 @dataclass
@@ -131,10 +179,12 @@ class LineField:
 
     def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The score of each text: 0 for bad, 1 for good."""
-        features, firsts, size = line_features(data, offsets)
-        evidence = (features - self.centre) / self.spread @ self.weights[1:] + self.weights[0]
+        starts, ends, firsts = line_places(data, offsets)
+        evidence = np.empty(len(starts))
+        for low, features in feature_slices(data, starts, ends, firsts):
+            evidence[low : low + len(features)] = (features - self.centre) / self.spread @ self.weights[1:] + self.weights[0]
         good = _chain(evidence, firsts, self.tie)[0]
-        weight = size + 1.0
+        weight = ends - starts + 1.0
         return np.add.reduceat(good * weight, firsts[:-1]) / np.add.reduceat(weight, firsts[:-1])
 
 
@@ -163,11 +213,12 @@ def held_out(doc_id: Column) -> Column:
 
 
 def train_quality(
-    docs: DataFrame, labels: DataFrame, sample: int = 6000, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, labels: DataFrame, sample: int = 6000, most_lines: int = 500, id_col: str = "doc_id", text_col: str = "text"
 ) -> LineField:
     """Fit a field on at most ``sample`` labelled documents (``labels``: ``doc_id, quality``), none of them held out.
 
-    The sample is chosen by a hash of the ids. Without labels of both kinds
+    The sample is chosen by a hash of the ids. A document with more than
+    ``most_lines`` lines is fitted on that many from its middle. Without labels of both kinds
     every text scores one half.
     """
     chosen = (
@@ -181,8 +232,12 @@ def train_quality(
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_chunks(batches):
-            features, firsts, _ = line_features(data, offsets)
-            rows = [features[a:b].astype("<f4").tobytes() for a, b in zip(firsts, firsts[1:])]
+            starts, ends, firsts = line_places(data, offsets)
+            rows = []
+            for first, last in zip(firsts, firsts[1:]):
+                low = first + max(0, last - first - most_lines) // 2
+                part = data[starts[low] : ends[min(last, low + most_lines) - 1]]
+                rows.append(line_features(part, np.array([0, len(part)]))[0].astype("<f4").tobytes())
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0), "quality": batch.column(1), "lines": rows})
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
