@@ -6,7 +6,8 @@ it. Positions follow from pointer doubling: each round doubles how far back
 every call looks, so the longest chain takes a logarithmic number of joins.
 Identifiers may be missing or shared: every different call and result stays.
 Arguments are checked against the schema of their tool, and each linked call
-becomes one line of canonical JSON: sorted keys, no white space.
+becomes one line of canonical JSON: sorted keys, no white space, equal numbers
+written alike.
 """
 
 from __future__ import annotations
@@ -84,12 +85,36 @@ def _past_forks(placed: DataFrame, forks: DataFrame, waits: DataFrame) -> DataFr
     return ends.select(F.col("of").alias("call_id"), (F.col("position") + start).alias("position"))
 
 
+# A string, a number, or what stands between them in JSON text.
+_JSON_PART = r'"(?:[^"\\]|\\.)*+"|-?[0-9][0-9.eE+\-]*+|[^"0-9\-]++'
+# Doubles hold every whole number up to here.
+_WHOLE_LIMIT = 2**53
+
+
+def canonical_numbers(json: Column) -> Column:
+    """JSON text in which equal numbers read alike: ``1``, ``1.0`` and ``10e-1`` are all ``1``.
+
+    Numbers of more than 15 digits stay as they are unless they have an exponent.
+    """
+
+    def rewrite(part: Column) -> Column:
+        number = part.try_cast("double")
+        whole = (number == F.floor(number)) & (F.abs(number) <= _WHOLE_LIMIT)
+        plain = F.when(whole, F.floor(number).cast("string")).otherwise(number.cast("string"))
+        inexact = ~part.rlike("[.eE]") | (part.rlike(r"^[^eE]*$") & (F.length(part) > 17))
+        return F.when(part.rlike("^-?[0-9]") & ~inexact & (F.abs(number) < float("inf")), plain).otherwise(part)
+
+    return F.array_join(F.transform(F.regexp_extract_all(json, F.lit(_JSON_PART), F.lit(0)), rewrite), "")
+
+
 def _json_kind(value: Column) -> Column:
-    """JSON's name for the type of a variant."""
+    """JSON's name for the type of a variant; a number without a fraction is an integer, however it is written."""
     kind = F.schema_of_variant(value)
+    number = F.try_variant_get(value, "$", "double")
     return (
         F.when(kind == "BIGINT", "integer")
         .when(kind.rlike(r"^DECIMAL\(\d+,0\)"), "integer")
+        .when(kind.isin("DOUBLE", "FLOAT") & (number == F.floor(number)), "integer")
         .when(kind.rlike("^(DECIMAL|DOUBLE|FLOAT)"), "number")
         .when(kind.startswith("ARRAY"), "array")
         .when(kind.startswith("OBJECT"), "object")
@@ -186,5 +211,5 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
         "problems",
         "n_calls",
         F.coalesce("n_results", F.lit(0)).alias("n_results"),
-        F.to_json(message).alias("message"),
+        canonical_numbers(F.to_json(message)).alias("message"),
     )
