@@ -23,12 +23,14 @@ from loglens.operators import traces as T
 from loglens.operators import users as U
 from loglens.operators.error_rates import error_rate_shifts as _error_rate_shifts
 from loglens.operators.precursors import warnings_before_errors as _warnings_before_errors
+from loglens.operators.timeline import merged_timeline as _merged_timeline
 from loglens.plans import reports as P
 from loglens.plans import requests as Q
 from loglens.plans.workspace import input_key, materialize, run_id, state_path, work_path
 from loglens.sources.listing import clean_lines
 from loglens.sources.listing import read_log_lines as _read_log_lines
 from loglens.sources.listing import skipped_input_files as _skipped_input_files
+from loglens.sources.message_index import add_to_index, search_index
 from loglens.sources.report_files import (
     parse_interval_rows,
     read_interval_counts,
@@ -41,6 +43,9 @@ from loglens.sources.tables import load_log_tables, read_table
 
 log = logging.getLogger(__name__)
 
+# Words that lead to timeouts, failed ledgers, slow operations and user reports.
+SEARCHES = ["timeout pool", "IllegalStateException ledger", "1000", "Пользователь"]
+
 
 def _output(spark: SparkSession, job: str, input_dir: str) -> str:
     """A new folder for this run's output of ``job`` on ``input_dir``."""
@@ -337,6 +342,19 @@ def active_users(spark: SparkSession, input_dir: str) -> DataFrame:
     return U.active_users(spark.read.parquet(path)).orderBy("log_date")
 
 
+def merged_timeline(spark: SparkSession, input_dir: str) -> DataFrame:
+    """All lines of all files as one log in time order, also written as text files."""
+    log_files, log_lines = load_log_tables(spark, input_dir)
+    return _merged_timeline(clean_lines(log_lines), log_files, _output(spark, "merged_timeline", input_dir))
+
+
+def search_messages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Records that hold all words of a search, found by a word index."""
+    index = work_path(spark, "tables", "message_index", input_key(input_dir), run_id())
+    add_to_index(records_of(spark, input_dir), index)
+    return search_index(spark, index, SEARCHES)
+
+
 def run_all_reports(spark: SparkSession, input_dir: str) -> DataFrame:
     """All four reports from one reading of the input, each in its own folder."""
     out = _output(spark, "run_all_reports", input_dir)

@@ -1,4 +1,4 @@
-"""Runs of reports that stay readable, and byte positions in text logs."""
+"""Runs of reports that stay readable, byte positions in text logs, and what is found across files."""
 
 from __future__ import annotations
 
@@ -6,12 +6,16 @@ import bz2
 import datetime as dt
 import gzip
 import os
+import random
 import re
 
 import pytest
 
+from loglens.operators.copies import copied_files
+from loglens.operators.timeline import merged_timeline
 from loglens.plans import jobs
 from loglens.plans.workspace import run_id
+from loglens.sources.message_index import add_to_index, search_index
 from loglens.sources.report_history import current_run, finish_run, read_daily_runs, save_daily_runs
 from loglens.sources.text_positions import read_positioned_text
 
@@ -86,3 +90,40 @@ def test_positions_match_the_bytes_of_the_files(spark, scratch):
         assert sorted(tuple(r) for r in read_positioned_text(spark, scratch).collect()) == expected
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+
+
+def test_the_index_takes_new_files_and_reads_only_some_shelves(spark, scratch):
+    schema = "file_id long, byte_offset long, level string, message string"
+    first = [(1, 0, "INFO", "Pool timeout"), (1, 0, "INFO", "Pool timeout"), (1, 9, "WARN", "time out pool"), (2, 0, "INFO", "the pool"), (3, 5, "INFO", "É 10000")]
+    index = f"{scratch}/index"
+    add_to_index(spark.createDataFrame(first, schema), index)
+    later = [(1, 50, "INFO", "pool timeout not indexed, as its file is"), (4, 0, "ERROR", "TIMEOUT_of pool-7"), (4, 8, "INFO", "é 1000")]
+    add_to_index(spark.createDataFrame(later, schema), index)
+    search = lambda *s: sorted(tuple(r)[:3] for r in search_index(spark, index, list(s)).collect())
+    assert search("timeout pool") == [("timeout pool", 1, 0), ("timeout pool", 4, 0)]
+    assert search("1000", "1000", "É", "nowhere", " - ") == [("1000", 4, 8), ("É", 3, 5)]
+    plan = search_index(spark, index, ["the"])._jdf.queryExecution().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*shelf", plan)
+
+
+def test_contained_files_match_all_pairs(spark):
+    rng = random.Random(3)
+    content = {f"f{i}": {f"line {rng.randint(0, 4000)}" for _ in range(rng.randint(1, 60))} for i in range(20)}
+    for i in range(12):
+        source = sorted(content[f"f{i}"])
+        content[f"part{i}"] = set(source[: len(source) * rng.randint(5, 10) // 10 + 1]) | {f"new {i} {k}" for k in range(rng.randint(0, 12))}
+        content[f"same{i % 3}-{i}"] = content[f"f{i % 3}"]
+    expected = sorted((a, b, len(x), len(x & y)) for a, x in content.items() for b, y in content.items() if a != b and len(x & y) >= 0.8 * len(x))
+    rows = [(f, line) for f, lines in content.items() for line in lines] + [("f1", sorted(content["f1"])[0]), ("f1", None)]
+    table = spark.createDataFrame(rows, "file string, line string").repartition(4)
+    assert sorted(tuple(r) for r in copied_files(table).collect()) == expected
+    assert len(expected) > 60
+    assert copied_files(table.where("false")).count() == 0
+
+
+def test_the_timeline_is_written_in_order(spark, small_dir, scratch):
+    lines, log_files = jobs.unlisted_lines_of(spark, small_dir).values()
+    merged = merged_timeline(lines, log_files, f"{scratch}/merged").orderBy("position").collect()
+    assert [r.position for r in merged] == list(range(1, len(merged) + 1))
+    written = b"".join(open(f"{scratch}/merged/{name}", "rb").read() for name in sorted(os.listdir(f"{scratch}/merged")) if name.startswith("part-"))
+    assert written.decode() == "".join(r.line + "\n" for r in merged)
