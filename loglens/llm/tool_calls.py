@@ -85,8 +85,9 @@ def _past_forks(placed: DataFrame, forks: DataFrame, waits: DataFrame) -> DataFr
     return ends.select(F.col("of").alias("call_id"), (F.col("position") + start).alias("position"))
 
 
-# A string, a number, or what stands between them in JSON text.
-_JSON_PART = r'"(?:[^"\\]|\\.)*+"|-?[0-9][0-9.eE+\-]*+|[^"0-9\-]++'
+# Strings, digits and marks up to the next number with a fraction or an exponent, or that number.
+_JSON_PART = r'(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"0-9\-]++|-?[0-9]++(?![.eE]))++|-?[0-9][0-9.eE+\-]*+'
+_FRACTION = r"\A-?[0-9]++[.eE][0-9.eE+\-]*\z"
 # Doubles hold every whole number up to here.
 _WHOLE_LIMIT = 2**53
 
@@ -101,8 +102,8 @@ def canonical_numbers(json: Column) -> Column:
         number = part.try_cast("double")
         whole = (number == F.floor(number)) & (F.abs(number) <= _WHOLE_LIMIT)
         plain = F.when(whole, F.floor(number).cast("string")).otherwise(number.cast("string"))
-        inexact = ~part.rlike("[.eE]") | (part.rlike(r"^[^eE]*$") & (F.length(part) > 17))
-        return F.when(part.rlike("^-?[0-9]") & ~inexact & (F.abs(number) < float("inf")), plain).otherwise(part)
+        exact = (F.length(part) > 17) & ~part.rlike("[eE]")
+        return F.when(part.rlike(_FRACTION), F.when(exact, part).otherwise(plain)).otherwise(part)
 
     return F.array_join(F.transform(F.regexp_extract_all(json, F.lit(_JSON_PART), F.lit(0)), rewrite), "")
 
