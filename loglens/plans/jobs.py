@@ -304,7 +304,7 @@ def error_incidents(spark: SparkSession, input_dir: str) -> DataFrame:
 def message_templates(spark: SparkSession, input_dir: str) -> DataFrame:
     """All messages grouped by level and wording, with when each kind was first and last seen."""
     log_files, log_lines = load_log_tables(spark, input_dir)
-    return M.message_templates(R.parse_logs(clean_lines(log_lines)), log_files)
+    return M.message_templates(clean_lines(log_lines), log_files)
 
 
 def slow_operations(spark: SparkSession, input_dir: str) -> DataFrame:
