@@ -92,7 +92,7 @@ def nearest_neighbours(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     block_rows: int = 20_000,
-    query_rows: int = 500,
+    query_rows: int = 5000,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``count`` nearest of ``vectors`` for each row of ``queries``.
 

@@ -56,9 +56,31 @@ def _walks(points: DataFrame, trees: int, depth: int) -> DataFrame:
     return walks.select("node", F.xxhash64("tree", "label").alias("cell"), "walk")
 
 
-def grow_leaves(points: DataFrame, trees: int, leaf_rows: int, margin: float) -> DataFrame:
-    """``node, leaf, size`` for the leaves that each of ``points (node, label, vector)`` falls into."""
-    most = points.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+def parted_share(most: int, leaf_rows: int, least_cosine: float) -> float:
+    """The expected share of pairs at ``least_cosine`` that one tree parts, in a label of ``most`` vectors.
+
+    A cut parts two vectors if their projections lie on either side of it and
+    more than two margins, one usual distance, apart. For normal projections
+    that has a chance of 0.067 times that distance over the spread of all
+    vectors. Vectors near a cut go to both sides, which makes for more cuts.
+    """
+    apart = math.sqrt(2 - 2 * least_cosine)
+    one_side = min(0.9, 0.5 + 0.2 * apart)
+    cuts = max(0.0, math.log(max(1, most) / leaf_rows) / -math.log(one_side))
+    return 1 - (1 - min(0.5, 0.067 * apart)) ** cuts
+
+
+def trees_needed(most: int, leaf_rows: int, least_cosine: float, misses: float) -> int:
+    """Trees, five at least, that together part a share of at most ``misses`` of the pairs at ``least_cosine``."""
+    parted = parted_share(most, leaf_rows, least_cosine)
+    return max(5, math.ceil(math.log(misses) / math.log(parted))) if parted else 5
+
+
+def grow_leaves(points: DataFrame, most: int, trees: int, leaf_rows: int, margin: float) -> DataFrame:
+    """``node, leaf, size`` for the leaves that each of ``points (node, label, vector)`` falls into.
+
+    ``most`` is the size of the largest label.
+    """
     depth = max(1, math.ceil(1.5 * math.log2(max(2, most / leaf_rows))) + 2)
     rows, leaves = materialize(_walks(points, trees, depth), "cells"), None
     for level in range(depth + 1):
@@ -125,9 +147,10 @@ def group_near_vectors(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     label_col: str = "label",
-    trees: int = 5,
+    trees: int | None = None,
     leaf_rows: int = 1500,
     block_rows: int = 3000,
+    misses: float = 1e-6,
 ) -> DataFrame:
     """``vec_id, n_links, component_id`` for every row of ``vectors``.
 
@@ -136,7 +159,8 @@ def group_near_vectors(
     directly; ``component_id`` is the smallest id reachable by links. Vectors
     that are null, zero or not finite, and rows without a label, link with
     nothing. Repeated rows count as vectors of their own; other columns are
-    ignored.
+    ignored. The number of ``trees`` follows from the largest label unless given,
+    so that the expected share of missed links stays below ``misses`` at any size.
     """
     rows = vectors.select(
         F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector"), F.col(label_col).alias("label")
@@ -148,7 +172,9 @@ def group_near_vectors(
     sample = points.select(F.size("vector").alias("n")).first()
     # the usual distance between the projections of two vectors that just link
     margin = 0.5 * math.sqrt(2 - 2 * least_cosine) / math.sqrt(sample["n"] if sample else 1)
-    leaves = grow_leaves(points, trees, leaf_rows, margin)
+    most = points.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    trees = trees or trees_needed(most, leaf_rows, least_cosine, misses)
+    leaves = grow_leaves(points, most, trees, leaf_rows, margin)
     leaves = materialize(leaves, "leaves")
     per_node = leaves.groupBy("node").agg(F.collect_set("leaf").alias("leaves"))
     parts = F.ceil(F.col("size") / block_rows).cast("int")
