@@ -11,6 +11,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loglens.plans.workspace import materialize
+
+BROADCAST_SPLITS = 1_000_000
 _MARK = b"\xef\xbb\xbf"
 # Endings by which Spark's reader decompresses files.
 _COMPRESSED = r"\.(gz|bz2|deflate|snappy|lz4|zst)$"
@@ -65,7 +68,12 @@ def read_positioned_text(spark: SparkSession, path: str | list[str]) -> DataFram
 
     Spark reads a large file in splits, each by a task of its own. A first pass
     adds up the bytes of every split; the second one numbers the lines within
-    their split and adds what the splits before it hold. No text is shuffled.
+    their split and adds what the splits before it hold. The first pass runs at
+    once, so that the number of splits is known: up to ``BROADCAST_SPLITS`` of them
+    (128 TB in splits of 128 MB) go to every task, and no text is shuffled. Spark
+    cuts inputs smaller than that for each core by the number of cores. If it
+    changes between the passes, a split may be unknown, and the job fails rather
+    than lose lines; read the folder again then.
 
     Spark's reader drops the mark unseen. A file that is longer than its lines
     had one; gzipped files do not tell their length, so their beginning is
@@ -87,7 +95,11 @@ def read_positioned_text(spark: SparkSession, path: str | list[str]) -> DataFram
     # the last line may lack its line feed, so a rest of 2 also stands for the 3 bytes of a mark
     marked = F.when(~F.col("path").rlike(_COMPRESSED), F.col("rest") >= 2)
     splits = sizes.join(gzipped, "path", "left").select("path", "start", "base", F.coalesce("marked", marked, F.lit(False)).alias("marked"))
+    splits = materialize(splits, "text-splits")
+    if splits.count() <= BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
 
-    place = F.col("base") + F.col("place")
+    unknown = F.raise_error(F.concat(F.lit("file was split anew while it was read: "), F.col("path"))).cast("long")
+    place = F.coalesce("base", unknown) + F.col("place")
     offset = F.when(F.col("marked") & (place > 0), place + len(_MARK)).otherwise(place)
-    return placed.join(splits, ["path", "start"]).select("file", offset.alias("byte_offset"), "line")
+    return placed.join(splits, ["path", "start"], "left").select("file", offset.alias("byte_offset"), "line")

@@ -127,3 +127,24 @@ def test_the_timeline_is_written_in_order(spark, small_dir, scratch):
     assert [r.position for r in merged] == list(range(1, len(merged) + 1))
     written = b"".join(open(f"{scratch}/merged/{name}", "rb").read() for name in sorted(os.listdir(f"{scratch}/merged")) if name.startswith("part-"))
     assert written.decode() == "".join(r.line + "\n" for r in merged)
+
+
+def test_positions_need_no_shuffle_of_text(spark, scratch):
+    with open(f"{scratch}/a.log", "w") as f:
+        f.write("one\ntwo\n")
+    plan = read_positioned_text(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_a_file_that_is_split_anew_stops_the_job(spark, scratch):
+    with open(f"{scratch}/a.log", "w") as f:
+        f.write("a line\n" * 2000)
+    rows = read_positioned_text(spark, scratch)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        with pytest.raises(Exception, match="split anew"):
+            rows.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert rows.count() == 2000
