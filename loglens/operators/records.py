@@ -142,6 +142,11 @@ def parse_logs_by_group(lines: DataFrame, line_pattern: str = LINE_PATTERN) -> D
     )
 
 
+def record_time(line: Column) -> Column:
+    """The ``time_text`` of a line, for jobs that keep all lines; empty or null if the default grammar rejects it."""
+    return F.when(_may_match(line, LINE_PATTERN), F.regexp_extract(line, full(LINE_PATTERN), 1))
+
+
 def filter_time_range(records: DataFrame, start: str = START_TIME, end: str = END_TIME) -> DataFrame:
     """Keep ``start <= time_text <= end``, compared as text; both bounds inclusive.
 

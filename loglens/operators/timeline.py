@@ -2,14 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.operators.calendar import file_dates, logged_at
-from loglens.operators.records import parse_logs, rejected_lines
+from loglens.operators.records import record_time
 from loglens.plans.workspace import materialize
 
 ORDER = ("placed_at", "file_id", "byte_offset")
+BROADCAST_FILES = 5_000_000
+
+
+def _carry_times(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gives ``placed_at, file_id, ...`` rows without a time the last time before them in their file."""
+    last_file, last = None, None
+    for batch in batches:
+        if not len(batch):
+            continue
+        own, files, row = batch.column(0), batch.column(1).to_numpy(), np.arange(len(batch))
+        timed = np.maximum.accumulate(np.where(own.is_valid().to_numpy(zero_copy_only=False), row, -1))
+        first = np.maximum.accumulate(np.where(np.append(True, files[1:] != files[:-1]), row, 0))
+        untimed = timed < first
+        placed = own.take(pa.array(timed, mask=untimed))
+        if files[0] == last_file:
+            placed = pc.if_else(pa.array(untimed & (first == 0)), last, placed)
+        last_file, last = files[-1], placed[-1]
+        yield pa.RecordBatch.from_arrays([placed, *batch.columns[1:]], names=batch.schema.names)
 
 
 def placed_lines(lines: DataFrame, log_files: DataFrame) -> DataFrame:
@@ -19,20 +42,28 @@ def placed_lines(lines: DataFrame, log_files: DataFrame) -> DataFrame:
     at that of the line before it in its file, or at null if there is none.
     Lines are range-partitioned by position, so a busy file is spread over many
     tasks; its first lines in a task take the last time of the tasks before it.
+
+    The text is shuffled once. Range partitioning reads its input twice, so
+    lines are parsed after it, and up to ``BROADCAST_FILES`` dates of log files
+    go to every task.
     """
-    timed = parse_logs(lines).select("file_id", "byte_offset", "line", "time_text")
-    others = rejected_lines(lines).select("file_id", "byte_offset", "line", F.lit(None).cast("string").alias("time_text"))
-    dated = timed.unionByName(others).join(file_dates(log_files), "file_id")
-    dated = dated.select("file_id", "byte_offset", "line", logged_at(F.col("log_date"), F.col("time_text")).alias("own"))
-    spread = dated.repartitionByRange("file_id", "byte_offset").dropDuplicates(["file_id", "byte_offset"])
-    spread = materialize(spread.withColumn("part", F.spark_partition_id()), "positions")
-    last = F.max_by("own", F.when(F.col("own").isNotNull(), F.col("byte_offset")))
+    dates = file_dates(log_files).select("file_id", "log_date")
+    if dates.count() <= BROADCAST_FILES:
+        dates = F.broadcast(dates)
+    position = ["file_id", "byte_offset"]
+    spread = lines.join(dates, "file_id").repartitionByRange(*position).dropDuplicates(position).sortWithinPartitions(*position)
+    timed = spread.withColumn("time_text", record_time(F.col("line")))
+    timed = timed.select(logged_at(F.col("log_date"), F.col("time_text")).alias("placed_at"), *position, "line", F.spark_partition_id().alias("part"))
+    schema = "placed_at timestamp_ntz, file_id long, byte_offset long, line string, part int"
+    placed = materialize(timed.mapInArrow(_carry_times, schema), "positions")
+
     tasks_before = Window.partitionBy("file_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    carried = spread.groupBy("file_id", "part").agg(last.alias("last"))
-    carried = carried.select("file_id", "part", F.last("last", ignorenulls=True).over(tasks_before).alias("carried"))
-    in_task = Window.partitionBy("file_id", "part").orderBy("byte_offset").rowsBetween(Window.unboundedPreceding, 0)
-    placed = spread.withColumn("own", F.last("own", ignorenulls=True).over(in_task)).join(carried, ["file_id", "part"])
-    return placed.select(F.coalesce("own", "carried").alias("placed_at"), "file_id", "byte_offset", "line")
+    ends = placed.groupBy("file_id", "part").agg(F.max_by("placed_at", "byte_offset").alias("last"))
+    carried = ends.select("file_id", "part", F.last("last", ignorenulls=True).over(tasks_before).alias("carried"))
+    # only files that lie in several tasks have one, so there are fewer than tasks
+    carried = F.broadcast(carried.where("carried is not null"))
+    placed = placed.join(carried, ["file_id", "part"], "left")
+    return placed.select(F.coalesce("placed_at", "carried").alias("placed_at"), *position, "line")
 
 
 def merged_timeline(lines: DataFrame, log_files: DataFrame, text_folder: str | None = None) -> DataFrame:

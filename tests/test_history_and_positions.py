@@ -12,7 +12,7 @@ import re
 import pytest
 
 from loglens.operators.copies import copied_files
-from loglens.operators.timeline import merged_timeline
+from loglens.operators.timeline import merged_timeline, placed_lines
 from loglens.plans import jobs
 from loglens.plans.workspace import run_id
 from loglens.sources.message_index import add_to_index, search_index
@@ -129,6 +129,30 @@ def test_the_timeline_is_written_in_order(spark, small_dir, scratch):
     assert written.decode() == "".join(r.line + "\n" for r in merged)
 
 
+def test_times_are_carried_across_tasks_without_a_shuffle_of_text(spark, scratch):
+    clocks = {0: "09:00:00", 1500: "10:00:00", 1501: "11:00:00"}
+    text = lambda f, i: f"{clocks[i]} [t] INFO app.X - m" if f != 2 and i in clocks and (f, i) != (3, 0) else f"\tat line {i}"
+    spark.createDataFrame([(f, i, text(f, i)) for f in (1, 2, 3) for i in range(3000)], "file_id long, byte_offset long, line string").write.parquet(f"{scratch}/lines")
+    log_files = spark.createDataFrame([(f, f"{f}.log", "h", dt.datetime(2026, 3, 1)) for f in (1, 2, 3)], "file_id long, path string, host string, modified_at timestamp")
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        placed = placed_lines(spark.read.parquet(f"{scratch}/lines"), log_files)
+        plan = placed._jdf.queryExecution().executedPlan().toString().split("\n")
+        found = sorted((r.file_id, r.byte_offset, r.placed_at and r.placed_at.hour) for r in placed.collect())
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    hour = lambda f, i: None if f == 2 or (f == 3 and i < 1500) else 9 if i < 1500 else 10 if i == 1500 else 11
+    assert found == [(f, i, hour(f, i)) for f in (1, 2, 3) for i in range(3000)]
+    depth = [len(node) - len(node.lstrip(" :+-")) for node in plan]
+    at = next(i for i, node in enumerate(plan) if "FileScan" in node and "line#" in node)
+    above = [plan[i] for i in range(at) if depth[i] < min(depth[i + 1 : at + 1])]
+    assert above and not any("Exchange" in node and "Broadcast" not in node for node in above)
+
+
 def test_positions_need_no_shuffle_of_text(spark, scratch):
     with open(f"{scratch}/a.log", "w") as f:
         f.write("one\ntwo\n")
