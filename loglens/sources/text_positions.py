@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gzip
+import io
 import zlib
 from collections.abc import Iterator
 
@@ -14,6 +16,8 @@ from pyspark.sql import functions as F
 from loglens.plans.workspace import materialize
 
 BROADCAST_SPLITS = 1_000_000
+# Bytes of text that are cut into lines at once.
+_PIECE = 8 << 20
 _MARK = b"\xef\xbb\xbf"
 # Endings by which Spark's reader decompresses files.
 _COMPRESSED = r"\.(gz|bz2|deflate|snappy|lz4|zst)$"
@@ -57,7 +61,65 @@ def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(starts, pa.bool_())], names=["path", "marked"])
 
 
-def read_positioned_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, bool, bytes]]:
+    """``name, place, marked, text`` of ``name, content`` rows; a long text comes in several pieces, cut at line feeds."""
+    for batch in batches:
+        for name, content in zip(batch.column(0).to_pylist(), batch.column(1)):
+            raw = io.BytesIO(content.as_buffer())
+            with gzip.GzipFile(fileobj=raw) if name.endswith(".gz") else raw as file:
+                text = file.read(_PIECE) + file.readline()
+                marked, place = text.startswith(_MARK), 0
+                text = text.removeprefix(_MARK)
+                while text:
+                    yield name, place, marked, text
+                    place += len(text)
+                    text = file.read(_PIECE) + file.readline()
+
+
+def _cut(pieces: list[tuple[str, int, bool, bytes]]) -> pa.RecordBatch:
+    """The lines of some pieces: ``file, byte_offset, line``."""
+    names, places, marked, texts = zip(*pieces)
+    text = b"".join(texts)
+    starts = np.cumsum([0, *map(len, texts[:-1])])
+    code = np.frombuffer(text, np.uint8)
+    first = np.empty(len(code), bool)
+    first[1:] = (code[:-1] == ord("\n")) | ((code[:-1] == ord("\r")) & (code[1:] != ord("\n")))
+    first[starts] = True
+    begins = np.flatnonzero(first)
+    ends = pa.py_buffer(np.append(begins, len(code)).astype(np.int32))
+    lines = pc.ascii_rtrim(pa.StringArray.from_buffers(len(begins), ends, pa.py_buffer(text)), "\r\n")
+    piece = np.searchsorted(starts, begins, "right") - 1
+    place = begins - starts[piece] + np.array(places)[piece]
+    offsets = place + np.where(place > 0, len(_MARK) * np.array(marked)[piece], 0)
+    return pa.RecordBatch.from_arrays([pa.array(names).take(pa.array(piece)), pa.array(offsets), lines], names=["file", "byte_offset", "line"])
+
+
+def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every line of ``name, content`` rows with its file and byte position."""
+    held, size = [], 0
+    for piece in _pieces(batches):
+        held.append(piece)
+        size += len(piece[-1])
+        if size >= _PIECE:
+            yield _cut(held)
+            held, size = [], 0
+    if held:
+        yield _cut(held)
+
+
+def _read_whole(contents: DataFrame) -> DataFrame:
+    """The lines of small files, each opened once.
+
+    Spark plans a small file as if it were 4 MB larger, which gives a task 32 files
+    at most. Tasks that take 16 times as many cost far less to start.
+    """
+    files = contents.select(F.col("_metadata.file_name"), "content")
+    planned = files.rdd.getNumPartitions()
+    tasks = max(planned // 16, min(planned, contents.sparkSession.sparkContext.defaultParallelism), 1)
+    return files.coalesce(tasks).mapInArrow(_whole, "file string, byte_offset long, line string")
+
+
+def read_positioned_text(spark: SparkSession, path: str | list[str], whole_up_to: int = 0) -> DataFrame:
     """Every line of a log folder, file or glob: ``file, byte_offset, line``.
 
     ``file`` is the file's name and ``byte_offset`` the position of the line's
@@ -79,9 +141,26 @@ def read_positioned_text(spark: SparkSession, path: str | list[str]) -> DataFram
     had one; gzipped files do not tell their length, so their beginning is
     looked at, for which a task holds one compressed file (2 GB at most). Marks
     in files compressed in other ways are not counted.
+
+    For folders of very many small files, opening them takes most of the time.
+    Plain and gzipped files of up to ``whole_up_to`` bytes are therefore read whole
+    and opened once, not once for each pass. Choose a few MB at most: a task
+    holds such files in memory. No file may grow beyond that size meanwhile.
     """
+    contents = spark.read.format("binaryFile").load(path)
+    if not whole_up_to:
+        return _read_in_splits(spark.read.option("lineSep", "\n").text(path), contents)
+    name = F.col("_metadata.file_name")
+    whole = (F.col("_metadata.file_size") <= whole_up_to) & (name.endswith(".gz") | ~name.rlike(_COMPRESSED))
+    lines, rest = _read_whole(contents.where(whole)), contents.where(~whole)
+    if rest.select("path").isEmpty():
+        return lines
+    return lines.unionByName(_read_in_splits(spark.read.option("lineSep", "\n").text(path).where(~whole), rest))
+
+
+def _read_in_splits(rows: DataFrame, contents: DataFrame) -> DataFrame:
+    """The lines of text files by two passes over their splits; ``contents`` are the same files as binary ones."""
     meta = [F.col(f"_metadata.{name}") for name in ("file_path", "file_name", "file_block_start", "file_size")]
-    rows = spark.read.option("lineSep", "\n").text(path)
     placed = rows.select(meta[0].alias("path"), meta[1].alias("file"), meta[2].alias("start"), "value")
     placed = placed.mapInArrow(_place, "path string, file string, start long, place long, line string")
 
@@ -90,8 +169,8 @@ def read_positioned_text(spark: SparkSession, path: str | list[str]) -> DataFram
     of_file = Window.partitionBy("path")
     before = F.sum("size").over(of_file.orderBy("start").rowsBetween(Window.unboundedPreceding, -1))
     sizes = sizes.select("path", "start", F.coalesce(before, F.lit(0)).alias("base"), (F.col("file_size") - F.sum("size").over(of_file)).alias("rest"))
-    gzipped = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
-    gzipped = gzipped.select(meta[0].alias("path"), "content").mapInArrow(_marked, "path string, marked boolean")
+    gzipped = contents.where(meta[1].endswith(".gz")).select(meta[0].alias("path"), "content")
+    gzipped = gzipped.mapInArrow(_marked, "path string, marked boolean")
     # the last line may lack its line feed, so a rest of 2 also stands for the 3 bytes of a mark
     marked = F.when(~F.col("path").rlike(_COMPRESSED), F.col("rest") >= 2)
     splits = sizes.join(gzipped, "path", "left").select("path", "start", "base", F.coalesce("marked", marked, F.lit(False)).alias("marked"))

@@ -92,6 +92,33 @@ def test_positions_match_the_bytes_of_the_files(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
 
 
+def test_small_files_are_opened_once(spark, scratch):
+    mark = "﻿".encode()
+    texts = [b"one\n\nlast \xc3\xa9", b"\n a\r\nb \rc\n\r\r\n\nd\r\r\ne\r", mark + b"x\ny\r\nz", mark, mark + b"\n", mark + mark + b"\r\nx", b"", b"\n"]
+    texts.append(mark + b"".join(b"%d %s\n" % (i, b"long " * 2000) for i in range(2000)))  # 20 MB, gzipped far less
+    files = {f"{i}.log{end}": text for i, text in enumerate(texts) for end in ("", ".gz", ".bz2")} | {"_hidden.log": b"no\n"}
+    for name, text in files.items():
+        with open(f"{scratch}/{name}", "wb") as file:
+            file.write({"gz": gzip.compress, "bz2": bz2.compress}.get(name.rsplit(".")[-1], bytes)(text))
+    # marks in bz2 files are not counted
+    expected = {n: plain_lines(t) for n, t in files.items() if n[0] != "_" and not (n.endswith(".bz2") and t.startswith(mark))}
+    expected = sorted((n, *line) for n, lines in expected.items() for line in lines if line != (0, "") or files[n] != mark)
+    for limit in (30, 1 << 20, 1 << 30):
+        found = read_positioned_text(spark, scratch, whole_up_to=limit)
+        counted = ~found.file.rlike("^[23458].log.bz2")
+        assert sorted(tuple(r) for r in found.where(counted).collect()) == expected
+        assert found.where(~counted).count() == 2000 + 3 + 1 + 2
+
+
+def test_many_small_files_take_few_tasks(spark, scratch):
+    for i in range(2000):
+        with open(f"{scratch}/{i}.log", "w") as file:
+            file.write(f"{i}\n")
+    found = read_positioned_text(spark, scratch, whole_up_to=1 << 20)
+    assert found.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert sorted(int(r.line) for r in found.collect()) == list(range(2000))
+
+
 def test_the_index_takes_new_files_and_reads_only_some_shelves(spark, scratch):
     schema = "file_id long, byte_offset long, level string, message string"
     first = [(1, 0, "INFO", "Pool timeout"), (1, 0, "INFO", "Pool timeout"), (1, 9, "WARN", "time out pool"), (2, 0, "INFO", "the pool"), (3, 5, "INFO", "É 10000")]
