copied_log_files: compare only lines that several files hold

Symptom: The search for copied log files read its table of line digests over and over, though most lines stand in one file and can't be shared.
Evidence: Over 1.9 million log lines it read 23.5 million rows and shuffled 449 MB; counting holders, choosing rare lines and comparing files each went over all digests, and the table was written twice.
Fix: After the holders of each line are counted, only lines of several files are kept, and all later steps read those. The second copy of the whole table is gone.
Effect: at 1 GB of input CPU 1238 -> 1097 s, shuffle 4.86 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 5.48 -> 3.47 GB, longest task 37 -> 35 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 5742 -> 5359 s, shuffle 30.39 -> 24.82 GB, spill 0.34 -> 0.27 GB, read 33.72 -> 21.42 GB, longest task 55 -> 66 s, peak JVM execution memory of a task 2450 -> 2684 MB; with hot keys, at 1 GB of input CPU 1237 -> 1068 s, shuffle 4.86 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 5.48 -> 3.47 GB, longest task 37 -> 37 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -20,6 +20,10 @@ def copied_files(lines: DataFrame, least: float = 0.8) -> DataFrame:
     taken for this, which few other files hold; only files that meet there are
     compared line by line. Files of equal content are compared once. Lines are
     represented by 128-bit digests.
+
+    Most log lines stand in one file alone. They count towards the size of their
+    file but can't be shared, so only lines of several files are kept for the
+    comparison. A file with too few of those lies in no other one.
     """
     content = materialize(lines.where("line is not null").select("file", F.unhex(F.md5("line")).alias("line")).distinct(), "file-lines")
     halves = [F.xxhash64("line"), F.xxhash64(F.lit(1), "line")]
@@ -27,18 +31,19 @@ def copied_files(lines: DataFrame, least: float = 0.8) -> DataFrame:
     group = Window.partitionBy("lines", "print_0", "print_1")
     files = materialize(prints.withColumn("like", F.min("file").over(group)).select("file", "lines", "like"), "files")
     different = files.where("file = like").select("file", "lines")
-    content = materialize(content.join(different.select("file"), "file", "left_semi"), "file-lines")
-
-    common = content.groupBy("line").agg(F.count(F.lit(1)).alias("holders"))
-    held = materialize(content.join(common, "line"), "held-lines")
-    rarest_first = Window.partitionBy("file").orderBy("holders").rowsBetween(Window.unboundedPreceding, 0)
-    until = held.groupBy("file", "holders").agg(F.count(F.lit(1)).alias("n")).withColumn("until", F.sum("n").over(rarest_first))
-    enough = F.col("until") > F.col("lines") - F.ceil(F.col("lines") * least)
-    telling = until.join(different, "file").where(enough).groupBy("file").agg(F.min("holders").alias("most"))
-    telling = held.where("holders > 1").join(telling, "file").where("holders <= most").select("file", "line")
-    pairs = telling.join(content.withColumnRenamed("file", "other"), "line").where("file <> other").select("file", "other").distinct()
-
-    shared = materialize(pairs, "file-pairs").join(content, "file").join(content.withColumnRenamed("file", "other"), ["other", "line"])
+    content = content.join(different.select("file"), "file", "left_semi")
+
+    several = content.groupBy("line").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    held = materialize(content.join(several, "line"), "held-lines")
+    commonest_first = Window.partitionBy("file").orderBy(F.desc("holders")).rowsBetween(Window.unboundedPreceding, 0)
+    until = held.groupBy("file", "holders").agg(F.count(F.lit(1)).alias("n")).withColumn("until", F.sum("n").over(commonest_first))
+    enough = F.col("until") >= F.ceil(F.col("lines") * least)
+    telling = until.join(different, "file").where(enough).groupBy("file").agg(F.max("holders").alias("most"))
+    telling = held.join(telling, "file").where("holders <= most").select("file", "line")
+    held = held.select("file", "line")
+    pairs = telling.join(held.withColumnRenamed("file", "other"), "line").where("file <> other").select("file", "other").distinct()
+
+    shared = materialize(pairs, "file-pairs").join(held, "file").join(held.withColumnRenamed("file", "other"), ["other", "line"])
     shared = shared.groupBy("file", "other").agg(F.count(F.lit(1)).alias("shared")).join(different, "file")
     found = shared.where(F.col("shared") >= F.col("lines") * least).select("file", "other", "lines", "shared")
     alike = different.select("file", F.col("file").alias("other"), "lines", F.col("lines").alias("shared"))

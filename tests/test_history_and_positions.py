@@ -8,13 +8,15 @@ import gzip
 import os
 import random
 import re
+from collections import defaultdict
 
 import pytest
 
+from loglens.operators import copies
 from loglens.operators.copies import copied_files
 from loglens.operators.timeline import merged_timeline, placed_lines
 from loglens.plans import jobs
-from loglens.plans.workspace import run_id
+from loglens.plans.workspace import materialize, run_id
 from loglens.sources.message_index import add_to_index, search_index
 from loglens.sources.report_history import current_run, finish_run, read_daily_runs, save_daily_runs
 from loglens.sources.text_positions import read_positioned_text
@@ -148,6 +150,25 @@ def test_contained_files_match_all_pairs(spark):
     assert copied_files(table.where("false")).count() == 0
 
 
+def test_lines_of_one_file_are_not_kept_for_the_comparison(spark, monkeypatch):
+    common = [f"common {i}" for i in range(8)]
+    content = {"a": common, "b": [*common, *(f"b {i}" for i in range(50))], "c": [*common, "c 0", "c 1", "c 2"], "d": ["d 0", common[0]], "copy of b": []}
+    content["copy of b"] = content["b"]
+    rows = [(f, line) for f, lines in content.items() for line in lines] + [(None, line) for line in common] + [("a", None), ("a", common[0]), ("e", None)]
+    kept = defaultdict(list)
+
+    def keep(table, name):
+        kept[name].append(materialize(table, name))
+        return kept[name][-1]
+
+    monkeypatch.setattr(copies, "materialize", keep)
+    found = copied_files(spark.createDataFrame(rows, "file string, line string").repartition(3))
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("a", "b", 8, 8), ("a", "c", 8, 8), ("a", "copy of b", 8, 8), ("b", "copy of b", 58, 58), ("copy of b", "b", 58, 58)
+    ]
+    assert {name: [t.count() for t in tables] for name, tables in kept.items() if "lines" in name} == {"file-lines": [8 + 58 + 11 + 2 + 58 + 8], "held-lines": [8 + 8 + 8 + 1]}
+
+
 def test_the_timeline_is_written_in_order(spark, small_dir, scratch):
     lines, log_files = jobs.unlisted_lines_of(spark, small_dir).values()
     merged = merged_timeline(lines, log_files, f"{scratch}/merged").orderBy("position").collect()
