@@ -19,8 +19,11 @@ BROADCAST_FILES = 5_000_000
 
 
 def _carry_times(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gives ``placed_at, file_id, ...`` rows without a time the last time before them in their file."""
-    last_file, last = None, None
+    """Gives ``placed_at, file_id, ..., part`` rows without a time the last time before them in their file.
+
+    Adds ``ends``, which is ``part`` in the last row of all and null elsewhere.
+    """
+    last_file, last, waiting = None, None, None
     for batch in batches:
         if not len(batch):
             continue
@@ -32,7 +35,12 @@ def _carry_times(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if files[0] == last_file:
             placed = pc.if_else(pa.array(untimed & (first == 0)), last, placed)
         last_file, last = files[-1], placed[-1]
-        yield pa.RecordBatch.from_arrays([placed, *batch.columns[1:]], names=batch.schema.names)
+        if waiting:
+            yield waiting
+        waiting = pa.RecordBatch.from_arrays([placed, *batch.columns[1:], pa.nulls(len(batch), pa.int32())], names=[*batch.schema.names, "ends"])
+    if waiting:
+        is_last = pa.array(np.arange(len(waiting)) == len(waiting) - 1)
+        yield waiting.set_column(waiting.num_columns - 1, "ends", pc.if_else(is_last, waiting.column("part"), None))
 
 
 def placed_lines(lines: DataFrame, log_files: DataFrame) -> DataFrame:
@@ -54,14 +62,16 @@ def placed_lines(lines: DataFrame, log_files: DataFrame) -> DataFrame:
     spread = lines.join(dates, "file_id").repartitionByRange(*position).dropDuplicates(position).sortWithinPartitions(*position)
     timed = spread.withColumn("time_text", record_time(F.col("line")))
     timed = timed.select(logged_at(F.col("log_date"), F.col("time_text")).alias("placed_at"), *position, "line", F.spark_partition_id().alias("part"))
-    schema = "placed_at timestamp_ntz, file_id long, byte_offset long, line string, part int"
+    schema = "placed_at timestamp_ntz, file_id long, byte_offset long, line string, part int, ends int"
     placed = materialize(timed.mapInArrow(_carry_times, schema), "positions")
 
-    tasks_before = Window.partitionBy("file_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    ends = placed.groupBy("file_id", "part").agg(F.max_by("placed_at", "byte_offset").alias("last"))
-    carried = ends.select("file_id", "part", F.last("last", ignorenulls=True).over(tasks_before).alias("carried"))
-    # only files that lie in several tasks have one, so there are fewer than tasks
-    carried = F.broadcast(carried.where("carried is not null"))
+    # only the last file of a task can go on in the next one, so there is one row for each task
+    in_order = Window.orderBy("part")
+    known = F.when(F.col("placed_at").isNotNull(), F.struct("file_id", "placed_at"))
+    ends = placed.where("ends is not null").select(
+        "file_id", F.lead("part").over(in_order).alias("part"), F.last(known, ignorenulls=True).over(in_order).alias("latest")
+    )
+    carried = F.broadcast(ends.where("file_id = latest.file_id").select("file_id", "part", F.col("latest.placed_at").alias("carried")))
     placed = placed.join(carried, ["file_id", "part"], "left")
     return placed.select(F.coalesce("placed_at", "carried").alias("placed_at"), *position, "line")
 
@@ -73,15 +83,16 @@ def merged_timeline(lines: DataFrame, log_files: DataFrame, text_folder: str | N
     as text files that give the merged log when read by name.
 
     Sorted ranges are numbered by their tasks; the rows in the ranges before
-    each are added afterwards.
+    each are added afterwards. The text files have the same ranges.
     """
     ordered = placed_lines(lines, log_files).repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
     numbered = ordered.select("*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("seq"))
     numbered = materialize(numbered, "timeline")
     parts = numbered.groupBy("part").agg(F.min("seq").alias("first"), F.count(F.lit(1)).alias("n"))
     before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
-    parts = parts.select("part", (F.coalesce(before, F.lit(0)) - F.col("first") + 1).alias("shift"))
+    parts = materialize(parts.select("part", (F.coalesce(before, F.lit(0)) - F.col("first") + 1).alias("shift")), "timeline-parts")
     merged = numbered.join(F.broadcast(parts), "part").select((F.col("seq") + F.col("shift")).alias("position"), *ORDER, "line")
     if text_folder:
-        merged.repartitionByRange("position").sortWithinPartitions("position").select("line").write.text(text_folder)
+        ranges = parts.agg(F.coalesce(F.max("part"), F.lit(0)) + 1).first()[0]
+        numbered.repartitionById(ranges, "part").sortWithinPartitions("seq").select("line").write.text(text_folder)
     return merged

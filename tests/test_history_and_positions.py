@@ -177,6 +177,38 @@ def test_the_timeline_is_written_in_order(spark, small_dir, scratch):
     assert written.decode() == "".join(r.line + "\n" for r in merged)
 
 
+def test_the_stored_timeline_is_sorted_once(spark, scratch, monkeypatch):
+    rows = [(f, i, f"{9 + i % 3:02}:00:0{f} [t] INFO app.X - {i}" if i % 7 == f else f"\tat {i}") for f in (1, 2) for i in range(2000)]
+    rows += [*rows[:50], (1, None, "no place"), (1, 2500, None), (3, 0, "not listed")]
+    log_files = spark.createDataFrame([(f, f"{f}.log", "h", dt.datetime(2026, 3, f)) for f in (1, 2)], "file_id long, path string, host string, modified_at timestamp")
+    lines = spark.createDataFrame(rows, "file_id long, byte_offset long, line string")
+    ranged = []
+    by_range = type(lines).repartitionByRange
+    monkeypatch.setattr(type(lines), "repartitionByRange", lambda self, *by: ranged.append(by) or by_range(self, *by))
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxPartitionBytes": "20000"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        merged = merged_timeline(lines, log_files, f"{scratch}/merged").orderBy("position").collect()
+        assert merged_timeline(lines.where("false"), log_files, f"{scratch}/none").count() == 0
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert ranged == [("file_id", "byte_offset"), ("placed_at", "file_id", "byte_offset")] * 2
+    placed, time, last_file = [], None, None
+    for f, i, line in sorted({r for r in rows if r[0] < 3}, key=lambda r: (r[0], -1 if r[1] is None else r[1])):
+        time = None if f != last_file else time
+        time = dt.datetime(2026, 3, f, int(line[:2]), 0, f) if line and "[t]" in line else time
+        placed.append((time or dt.datetime.min, f, -1 if i is None else i, line))
+        last_file = f
+    assert [(r.placed_at or dt.datetime.min, r.file_id, -1 if r.byte_offset is None else r.byte_offset, r.line) for r in merged] == sorted(placed, key=lambda r: r[:3])
+    assert [r.position for r in merged] == list(range(1, len(placed) + 1))
+    names = sorted(name for name in os.listdir(f"{scratch}/merged") if name.startswith("part-"))
+    assert len(names) > 3
+    assert "".join(open(f"{scratch}/merged/{name}").read() for name in names) == "".join((r.line or "") + "\n" for r in merged)
+
+
 def test_times_are_carried_across_tasks_without_a_shuffle_of_text(spark, scratch):
     clocks = {0: "09:00:00", 1500: "10:00:00", 1501: "11:00:00"}
     text = lambda f, i: f"{clocks[i]} [t] INFO app.X - m" if f != 2 and i in clocks and (f, i) != (3, 0) else f"\tat line {i}"
